@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import reports, views
-from ledgerlens.warehouse import Warehouse
+from ledgerlens.plans import audits, prepare, reports, views
+from ledgerlens.sources import loaders
+from ledgerlens.sources.sinks import replace_table
+from ledgerlens.warehouse import Warehouse, job_output_dir
 
 
 def _wh(spark: SparkSession, base_path: str) -> Warehouse:
@@ -74,3 +76,76 @@ def banker_negative_calls(spark: SparkSession, base_path: str) -> DataFrame:
 
 def pass_through_by_risk(spark: SparkSession, base_path: str) -> DataFrame:
     return reports.pass_through_by_risk(_wh(spark, base_path))
+
+
+# Preparation
+def transaction_ingest(spark: SparkSession, base_path: str) -> DataFrame:
+    out = job_output_dir(spark, "transaction_ingest", base_path)
+    return prepare.transaction_ingest(_wh(spark, base_path).fact_transaction, out)
+
+
+def call_log_ingest(spark: SparkSession, base_path: str) -> DataFrame:
+    out = job_output_dir(spark, "call_log_ingest", base_path)
+    return prepare.call_log_ingest(_wh(spark, base_path).stg_call_center_log, out)
+
+
+def call_sentiment(spark: SparkSession, base_path: str) -> DataFrame:
+    return prepare.call_sentiment(_wh(spark, base_path).stg_call_center_log)
+
+
+def interaction_fact_build(spark: SparkSession, base_path: str) -> DataFrame:
+    wh = _wh(spark, base_path)
+    built = prepare.interaction_fact_build(wh.stg_call_center_log, wh.dim_csr, wh.dim_customer)
+    return replace_table(built, f"{job_output_dir(spark, 'interaction_fact_build', base_path)}/fact")
+
+
+def scd2_point_in_time(spark: SparkSession, base_path: str) -> DataFrame:
+    wh = _wh(spark, base_path)
+    return prepare.scd2_point_in_time(wh.fact_csr_interaction, wh.dim_csr)
+
+
+def running_balance(spark: SparkSession, base_path: str) -> DataFrame:
+    wh = _wh(spark, base_path)
+    return prepare.running_balance(wh.fact_transaction, wh.dim_account)
+
+
+def anomaly_flagging(spark: SparkSession, base_path: str) -> DataFrame:
+    return prepare.anomaly_flagging(_wh(spark, base_path).fact_transaction)
+
+
+def credit_risk_banding(spark: SparkSession, base_path: str) -> DataFrame:
+    return prepare.credit_risk_banding(_wh(spark, base_path).fact_credit_score)
+
+
+def surrogate_keys(spark: SparkSession, base_path: str) -> DataFrame:
+    return prepare.surrogate_keys(_wh(spark, base_path).stg_call_center_log)
+
+
+def sentiment_payload_extract(spark: SparkSession, base_path: str) -> DataFrame:
+    return prepare.sentiment_payload_extract(_wh(spark, base_path).fact_csr_interaction)
+
+
+# Loads and audits
+def warehouse_load(spark: SparkSession, base_path: str) -> DataFrame:
+    target = job_output_dir(spark, "warehouse_load", base_path)
+    return loaders.warehouse_load(spark, base_path, target)
+
+
+def not_null_audit(spark: SparkSession, base_path: str) -> DataFrame:
+    return audits.not_null_audit(_wh(spark, base_path))
+
+
+def unique_key_audit(spark: SparkSession, base_path: str) -> DataFrame:
+    return audits.unique_key_audit(_wh(spark, base_path))
+
+
+def foreign_key_audit(spark: SparkSession, base_path: str) -> DataFrame:
+    return audits.foreign_key_audit(_wh(spark, base_path))
+
+
+def type_audit(spark: SparkSession, base_path: str) -> DataFrame:
+    return audits.type_audit(_wh(spark, base_path))
+
+
+def warehouse_audit(spark: SparkSession, base_path: str) -> DataFrame:
+    return audits.warehouse_audit(_wh(spark, base_path), job_output_dir(spark, "warehouse_audit", base_path))

@@ -22,6 +22,8 @@ def segmented_running_sum(
     value: Column,
     segments: Sequence[Column],
     name: str,
+    initial: DataFrame | None = None,
+    dedupe_on: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over this and all earlier rows of ``key``.
 
@@ -30,18 +32,29 @@ def segmented_running_sum(
     a contiguous run of the key's rows.  The rows are hash-partitioned once on
     ``key`` and the segments; the segment totals, one row per segment, are the
     only data shuffled again.
+
+    ``initial`` (columns ``key`` and ``_initial``) adds a starting value per key
+    and keeps only keys present in it.  ``dedupe_on`` names columns that identify
+    exact repeats; repeats are dropped inside the same partitioning, without an
+    extra shuffle, because repeats share their key and segments.
     """
     seg_names = [f"_seg{i}" for i in range(len(segments))]
     parts = [key, *seg_names]
     rows = df.withColumns({n: s for n, s in zip(seg_names, segments)}).withColumn("_v", value)
     rows = rows.repartition(*parts)
+    if dedupe_on:
+        rows = rows.dropDuplicates([*parts, *dedupe_on])
     within = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = rows.withColumn("_local", F.sum("_v").over(within))
     totals = rows.groupBy(*parts).agg(F.sum("_v").alias("_seg_total"))
     earlier = Window.partitionBy(key).orderBy(*seg_names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*parts, F.sum("_seg_total").over(earlier).alias("_offset"))
+    offsets = totals.select(*parts, F.coalesce(F.sum("_seg_total").over(earlier), F.lit(0)).alias("_offset"))
+    if initial is not None:
+        offsets = offsets.join(initial.select(key, "_initial"), key).select(
+            *parts, (F.col("_initial") + F.col("_offset")).alias("_offset")
+        )
     return (
         local.join(offsets, parts)
-        .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
+        .withColumn(name, F.col("_offset") + F.col("_local"))
         .drop(*seg_names, "_v", "_local", "_offset")
     )

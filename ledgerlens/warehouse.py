@@ -9,6 +9,7 @@ column pruning down to each scan.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -84,3 +85,12 @@ def output_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def job_output_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The stable output folder of ``job`` run over ``source``.
+
+    The same job over the same input always writes to the same folder, so a rerun
+    replaces its earlier output instead of adding to it.
+    """
+    return output_dir(spark, job, hashlib.sha1(source.encode()).hexdigest()[:16])
