@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import audits, prepare, reports, views
+from ledgerlens.plans import audits, prepare, reports, scenarios, views
 from ledgerlens.sources import loaders
 from ledgerlens.sources.sinks import replace_table
 from ledgerlens.warehouse import Warehouse, job_output_dir
@@ -149,3 +149,100 @@ def type_audit(spark: SparkSession, base_path: str) -> DataFrame:
 
 def warehouse_audit(spark: SparkSession, base_path: str) -> DataFrame:
     return audits.warehouse_audit(_wh(spark, base_path), job_output_dir(spark, "warehouse_audit", base_path))
+
+
+# Scenario analytics
+def column_sample_values(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.column_sample_values(_wh(spark, base_path))
+
+
+def sentiment_by_product_type(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.sentiment_by_product_type(_wh(spark, base_path))
+
+
+def common_call_issues(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.common_call_issues(_wh(spark, base_path))
+
+
+def recent_negative_calls(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.recent_negative_calls(_wh(spark, base_path))
+
+
+def sentiment_trend(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.sentiment_trend(_wh(spark, base_path))
+
+
+def sentiment_by_csr(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.sentiment_by_csr(_wh(spark, base_path))
+
+
+def credit_score_changes(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.credit_score_changes(_wh(spark, base_path))
+
+
+def declining_credit_scores(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.declining_credit_scores(_wh(spark, base_path))
+
+
+def cross_sell_candidates(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.cross_sell_candidates(_wh(spark, base_path))
+
+
+def fraud_candidates(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.fraud_candidates(_wh(spark, base_path))
+
+
+def transaction_patterns(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.transaction_patterns(_wh(spark, base_path))
+
+
+def recent_transaction_trend(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.recent_transaction_trend(_wh(spark, base_path))
+
+
+def high_value_customers(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.high_value_customers(_wh(spark, base_path))
+
+
+def customer_lifetime_value(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.customer_lifetime_value(_wh(spark, base_path))
+
+
+def underperforming_branches(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.underperforming_branches(_wh(spark, base_path))
+
+
+def geography_rollup(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.geography_rollup(_wh(spark, base_path))
+
+
+def product_adoption(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.product_adoption(_wh(spark, base_path))
+
+
+def banker_portfolio(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.banker_portfolio(_wh(spark, base_path))
+
+
+def card_payment_rewards(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.card_payment_rewards(_wh(spark, base_path))
+
+
+def account_opening_cohorts(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.account_opening_cohorts(_wh(spark, base_path))
+
+
+def utilization_by_segment(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.utilization_by_segment(_wh(spark, base_path))
+
+
+def utilization_trend(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.utilization_trend(_wh(spark, base_path))
+
+
+def branch_customers_approx(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.branch_customers_approx(_wh(spark, base_path))
+
+
+def amount_quantiles_approx(spark: SparkSession, base_path: str) -> DataFrame:
+    return scenarios.amount_quantiles_approx(_wh(spark, base_path))

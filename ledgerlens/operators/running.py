@@ -58,3 +58,37 @@ def segmented_running_sum(
         .withColumn(name, F.col("_offset") + F.col("_local"))
         .drop(*seg_names, "_v", "_local", "_offset")
     )
+
+
+def segmented_previous(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    values: Sequence[str],
+    segments: Sequence[Column],
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Add ``prefix + v`` for each value: the value on the key's previous row in ``order``.
+
+    Equivalent to ``lag(v).over(partitionBy(key).orderBy(order))`` but parallel
+    within a key: rows are split into contiguous ``segments`` (non-decreasing
+    along ``order``), ``lag`` runs inside each segment, and the first row of a
+    segment takes the last row of the key's previous non-empty segment, found on
+    the small table of one last row per segment.  ``order`` must be unique
+    within a key.
+    """
+    seg_names = [f"_seg{i}" for i in range(len(segments))]
+    parts = [key, *seg_names]
+    rows = df.withColumns({n: s for n, s in zip(seg_names, segments)})
+    packed = F.struct(*[F.col(v) for v in values])
+    within = Window.partitionBy(*parts).orderBy(*order)
+    local = rows.withColumn("_prev_local", F.lag(packed).over(within))
+    last = rows.groupBy(*parts).agg(F.max(F.struct(*[F.col(o) for o in order], packed.alias("_v"))).alias("_last"))
+    carried = last.select(
+        *parts, F.lag(F.col("_last._v")).over(Window.partitionBy(key).orderBy(*seg_names)).alias("_prev_seg")
+    )
+    joined = local.join(carried, parts)
+    prev = F.coalesce(F.col("_prev_local"), F.col("_prev_seg"))
+    return joined.select(
+        *[c for c in df.columns], *[prev.getField(v).alias(f"{prefix}{v}") for v in values]
+    )
