@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import audits, prepare, reports, scenarios, views
+from ledgerlens.plans import audits, prepare, reports, scenarios, search, views
 from ledgerlens.sources import loaders
 from ledgerlens.sources.sinks import replace_table
 from ledgerlens.warehouse import Warehouse, job_output_dir
@@ -246,3 +246,40 @@ def branch_customers_approx(spark: SparkSession, base_path: str) -> DataFrame:
 
 def amount_quantiles_approx(spark: SparkSession, base_path: str) -> DataFrame:
     return scenarios.amount_quantiles_approx(_wh(spark, base_path))
+
+
+# Search
+CALL_QUERY = "card declined fraud"
+DOCUMENT_QUERY = "thing thble"
+
+
+def search_index_build(spark: SparkSession, base_path: str) -> DataFrame:
+    index = search.call_index(_wh(spark, base_path).stg_call_center_log)
+    stored = search.write_call_index(index, job_output_dir(spark, "search_index_build", base_path))
+    return search.index_postings(stored)
+
+
+def search_calls(spark: SparkSession, base_path: str) -> DataFrame:
+    index = search.call_index(_wh(spark, base_path).stg_call_center_log)
+    return search.search_calls(index, CALL_QUERY)
+
+
+def search_filtered(spark: SparkSession, base_path: str) -> DataFrame:
+    index = search.call_index(_wh(spark, base_path).stg_call_center_log)
+    return search.search_calls(index, CALL_QUERY, where=search.rep_month_filter("REP0001", 2025, 9))
+
+
+def search_results_json(spark: SparkSession, base_path: str) -> DataFrame:
+    return search.search_results_json(search_calls(spark, base_path))
+
+
+def document_chunking(spark: SparkSession, base_path: str) -> DataFrame:
+    return search.document_chunks(_wh(spark, base_path).documents)
+
+
+def search_marketing(spark: SparkSession, base_path: str) -> DataFrame:
+    return search.search_documents(search.document_index(_wh(spark, base_path).documents), DOCUMENT_QUERY)
+
+
+def search_vector_top_k(spark: SparkSession, base_path: str) -> DataFrame:
+    return search.nearest_vectors(_wh(spark, base_path).embeddings)
