@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import audits, prepare, reports, scenarios, search, views
 from ledgerlens.sources import loaders
+from ledgerlens.streaming import daily, upserts
 from ledgerlens.sources.sinks import replace_table
 from ledgerlens.warehouse import Warehouse, job_output_dir
 
@@ -283,3 +284,23 @@ def search_marketing(spark: SparkSession, base_path: str) -> DataFrame:
 
 def search_vector_top_k(spark: SparkSession, base_path: str) -> DataFrame:
     return search.nearest_vectors(_wh(spark, base_path).embeddings)
+
+
+# Streaming
+def search_index_refresh(spark: SparkSession, base_path: str) -> DataFrame:
+    wh = _wh(spark, base_path)
+    return upserts.search_index_refresh(
+        spark, wh.path("stg_call_center_log"), job_output_dir(spark, "search_index_refresh", base_path)
+    )
+
+
+def call_stream_dedup(spark: SparkSession, base_path: str) -> DataFrame:
+    wh = _wh(spark, base_path)
+    return upserts.call_stream_dedup(spark, wh.path("stg_call_center_log"), job_output_dir(spark, "call_stream_dedup", base_path))
+
+
+def transaction_stream_daily(spark: SparkSession, base_path: str) -> DataFrame:
+    wh = _wh(spark, base_path)
+    return daily.transaction_stream_daily(
+        spark, wh.path("fact_transaction"), job_output_dir(spark, "transaction_stream_daily", base_path)
+    )
