@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import audits, prepare, reports, scenarios, search, views
+from ledgerlens.plans import audits, metrics, outbox, prepare, reports, scenarios, search, views
 from ledgerlens.sources import loaders
 from ledgerlens.streaming import daily, upserts
 from ledgerlens.sources.sinks import replace_table
@@ -304,3 +304,22 @@ def transaction_stream_daily(spark: SparkSession, base_path: str) -> DataFrame:
     return daily.transaction_stream_daily(
         spark, wh.path("fact_transaction"), job_output_dir(spark, "transaction_stream_daily", base_path)
     )
+
+
+# Metric queries
+def metric_query(spark: SparkSession, base_path: str) -> DataFrame:
+    return metrics.regional_account_mix(_wh(spark, base_path))
+
+
+def metric_query_multi_fact(spark: SparkSession, base_path: str) -> DataFrame:
+    return metrics.metric_query_multi_fact(_wh(spark, base_path))
+
+
+def metric_query_time_grain(spark: SparkSession, base_path: str) -> DataFrame:
+    return metrics.metric_query_time_grain(_wh(spark, base_path))
+
+
+# Outbox
+def report_outbox(spark: SparkSession, base_path: str) -> DataFrame:
+    mail = outbox.banker_negative_call_mail(_wh(spark, base_path))
+    return outbox.write_outbox(mail, job_output_dir(spark, "report_outbox", base_path))

@@ -415,3 +415,14 @@ def scd2_apply(
         .select(*dim.columns)
     )
     return closed.unionByName(additions)
+
+
+def write_dimension_snapshot(dim: DataFrame, snapshots_dir: str) -> DataFrame:
+    """Write a dimension as a new snapshot folder under ``snapshots_dir`` and return it.
+
+    Earlier snapshots stay untouched, so readers of the previous version are not
+    disturbed and history can be compared.
+    """
+    import uuid
+
+    return replace_table(dim, f"{snapshots_dir}/snapshot-{uuid.uuid4().hex}")
