@@ -15,10 +15,31 @@ MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "O
 DAY_NAMES = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 
 
+def _div(a: Column, b: int) -> Column:
+    return F.floor(a / F.lit(b)).cast("long")
+
+
 def key_to_date(key: Column) -> Column:
-    """The date a ``YYYYMMDD`` key encodes; NULL when it is not a real calendar date."""
-    text = F.lpad(key.cast("string"), 8, "0")
-    return F.when((key >= 10000101) & (key <= 99991231), F.try_to_date(text, "yyyyMMdd"))
+    """The date a ``YYYYMMDD`` key encodes; NULL when it is not a real calendar date.
+
+    Pure integer arithmetic (a validity test, then the days-from-civil formula),
+    so it stays in generated code and is far cheaper than formatting and parsing
+    text for every row.
+    """
+    y = _div(key, 10000)
+    m = _div(key, 100) % 100
+    d = key % 100
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    month_days = F.when(m == 2, F.when(leap, 29).otherwise(28)).when(m.isin(4, 6, 9, 11), 30).otherwise(31)
+    valid = (key >= 10000101) & (key <= 99991231) & (m >= 1) & (m <= 12) & (d >= 1) & (d <= month_days)
+    yy = y - F.when(m <= 2, 1).otherwise(0)
+    era = _div(yy, 400)
+    yoe = yy - era * 400
+    shifted_month = F.when(m > 2, m - 3).otherwise(m + 9)
+    doy = _div(153 * shifted_month + 2, 5) + d - 1
+    doe = yoe * 365 + _div(yoe, 4) - _div(yoe, 100) + doy
+    days = era * 146097 + doe - 719468
+    return F.when(valid, F.date_from_unix_date(days.cast("int")))
 
 
 def date_to_key(date: Column) -> Column:

@@ -41,12 +41,19 @@ def segmented_running_sum(
     seg_names = [f"_seg{i}" for i in range(len(segments))]
     parts = [key, *seg_names]
     rows = df.withColumns({n: s for n, s in zip(seg_names, segments)}).withColumn("_v", value)
+    # Rows without a key or segment cannot be placed; stating that here (rather than
+    # leaving the join to infer it on one side) keeps both branches identical.
+    for c in (*parts, *order):
+        rows = rows.where(F.col(c).isNotNull())
     rows = rows.repartition(*parts)
     if dedupe_on:
         rows = rows.dropDuplicates([*parts, *dedupe_on])
     within = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = rows.withColumn("_local", F.sum("_v").over(within))
-    totals = rows.groupBy(*parts).agg(F.sum("_v").alias("_seg_total"))
+    # A segment's total is its last running value.  Taking it from the windowed rows
+    # keeps both branches on the same columns, so Spark reuses the one shuffle.
+    last = F.max(F.struct(*[F.col(o) for o in order], F.col("_local"))).alias("_last")
+    totals = local.groupBy(*parts).agg(last).select(*parts, F.col("_last._local").alias("_seg_total"))
     earlier = Window.partitionBy(key).orderBy(*seg_names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*parts, F.coalesce(F.sum("_seg_total").over(earlier), F.lit(0)).alias("_offset"))
     if initial is not None:

@@ -15,7 +15,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v.to_integral_value() else v.normalize()
     if isinstance(v, pd.Timestamp):
@@ -47,7 +47,15 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), f"{x:.4f}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(actual: tuple[list[str], list[tuple]], expected: tuple[list[str], list[tuple]]) -> None:
@@ -58,4 +66,4 @@ def assert_same_rows(actual: tuple[list[str], list[tuple]], expected: tuple[list
     e_sorted = sorted(e_rows, key=_key)
     assert len(a_sorted) == len(e_sorted), f"{len(a_sorted)} rows, expected {len(e_sorted)}"
     for i, (a, e) in enumerate(zip(a_sorted, e_sorted)):
-        assert a == e, f"row {i} differs:\n  got      {a}\n  expected {e}"
+        assert _same(a, e), f"row {i} differs:\n  got      {a}\n  expected {e}"
