@@ -221,6 +221,16 @@ def product_adoption(spark: SparkSession, base_path: str) -> DataFrame:
     return scenarios.product_adoption(_wh(spark, base_path))
 
 
+def loan_portfolio_risk(spark: SparkSession, base_path: str) -> DataFrame:
+    """Needs ``fact_loan`` in the warehouse."""
+    return scenarios.loan_portfolio_risk(_wh(spark, base_path))
+
+
+def feedback_resolution(spark: SparkSession, base_path: str) -> DataFrame:
+    """Needs ``fact_feedback`` in the warehouse."""
+    return scenarios.feedback_resolution(_wh(spark, base_path))
+
+
 def banker_portfolio(spark: SparkSession, base_path: str) -> DataFrame:
     return scenarios.banker_portfolio(_wh(spark, base_path))
 

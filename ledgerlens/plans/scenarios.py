@@ -575,6 +575,88 @@ def utilization_trend(wh: Warehouse) -> DataFrame:
     )
 
 
+# --- loans and feedback -------------------------------------------------------------------
+
+
+def loan_portfolio_risk(wh: Warehouse, as_of: dt.date = AS_OF) -> DataFrame:
+    """Loan count, principal, principal-weighted rate and mean term by product category, status and risk.
+
+    The risk category is that of the borrower's latest credit reading on or
+    before ``as_of`` (ties: higher score key), trimmed and upper-cased so that
+    spellings such as 'Good ' and 'GOOD' form one group; borrowers without a
+    reading, and loans without a borrower, form a NULL group, as do loans whose
+    product is not in the catalogue.  The weighted rate is
+    ``sum(amount * rate) / sum(amount)`` over loans carrying both values, at four
+    places; the mean term is at two places, both rounded half up.
+
+    Loans are first summed per borrower, product and status (a partial
+    aggregation on every task), so the join to the credit readings sees a few
+    rows per borrower however many loans one borrower holds.
+    """
+    rated = F.col("loan_amount").isNotNull() & F.col("interest_rate").isNotNull()
+    per_borrower = wh.fact_loan.groupBy("customer_key", "product_key", "loan_status").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("loan_amount").alias("_principal"),
+        F.sum(F.when(rated, F.col("loan_amount") * F.col("interest_rate"))).alias("_weighted"),
+        F.sum(F.when(rated, F.col("loan_amount"))).alias("_rated_principal"),
+        F.sum("loan_term_months").alias("_term_sum"),
+        F.count("loan_term_months").alias("_term_n"),
+    )
+    risk = latest_as_of(
+        wh.fact_credit_score, "customer_key", "score_date", F.lit(as_of), "credit_score_key", ["credit_risk_category"]
+    ).select("customer_key", F.upper(F.trim(F.col("credit_risk_category"))).alias("credit_risk_category"))
+    categories = wh.dim_product.select("product_key", "product_category")
+    grouped = (
+        per_borrower.join(risk, "customer_key", "left")
+        .join(categories, "product_key", "left")
+        .groupBy("product_category", "loan_status", "credit_risk_category")
+        .agg(*[F.sum(c).alias(c) for c in ("_n", "_principal", "_weighted", "_rated_principal", "_term_sum", "_term_n")])
+    )
+    return grouped.orderBy(
+        F.col("product_category").asc_nulls_last(),
+        F.col("loan_status").asc_nulls_last(),
+        F.col("credit_risk_category").asc_nulls_last(),
+    ).select(
+        "product_category",
+        "loan_status",
+        "credit_risk_category",
+        F.col("_n").alias("loan_count"),
+        F.col("_principal").cast("decimal(38,2)").alias("total_principal"),
+        divide_half_up(F.col("_weighted"), F.col("_rated_principal"), 4, den_scale=2).alias("weighted_interest_rate"),
+        mean_half_up(F.col("_term_sum"), F.col("_term_n"), 2).alias("avg_term_months"),
+    )
+
+
+def feedback_resolution(wh: Warehouse) -> DataFrame:
+    """Feedback count, resolved count and days to resolve by feedback type and resolution status.
+
+    Days to resolve are the days between the feedback and resolution date keys,
+    or the recorded ``resolution_days`` where a key is missing or not a real
+    date.  Items with neither count in ``feedback_count`` but not in the mean,
+    minimum or maximum; the mean is at two places, rounded half up.
+    """
+    between = F.datediff(key_to_date(F.col("resolution_date_key")), key_to_date(F.col("feedback_date_key")))
+    days = F.coalesce(between.cast("bigint"), F.col("resolution_days"))
+    per = wh.fact_feedback.groupBy("feedback_type", "resolution_status").agg(
+        F.count(F.lit(1)).alias("feedback_count"),
+        F.count(days).alias("resolved_count"),
+        F.sum(days).alias("_days"),
+        F.min(days).alias("min_days_to_resolve"),
+        F.max(days).alias("max_days_to_resolve"),
+    )
+    return per.orderBy(
+        F.col("feedback_type").asc_nulls_last(), F.col("resolution_status").asc_nulls_last()
+    ).select(
+        "feedback_type",
+        "resolution_status",
+        "feedback_count",
+        "resolved_count",
+        mean_half_up(F.col("_days"), F.col("resolved_count"), 2).alias("avg_days_to_resolve"),
+        "min_days_to_resolve",
+        "max_days_to_resolve",
+    )
+
+
 # --- approximate answers ------------------------------------------------------------------
 
 
