@@ -15,9 +15,11 @@ WRITING = {
     "search_index_build", "search_index_refresh", "call_stream_dedup", "transaction_stream_daily", "report_outbox",
     "surrogate_keys", "utilization_by_age_group",
 }
+# Reports over facts the delivered extracts do not hold (loans, feedback).
+NEEDS_OTHER_TABLES = {"loan_portfolio_risk", "feedback_resolution"}
 READ_ONLY = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-    if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in WRITING
+    if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in WRITING | NEEDS_OTHER_TABLES
 )
 
 
