@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import audits, metrics, outbox, prepare, reports, scenarios, search, views
+from ledgerlens.plans import audits, calendar, metrics, outbox, prepare, reports, scenarios, search, views
 from ledgerlens.sources import loaders
 from ledgerlens.streaming import daily, upserts
 from ledgerlens.sources.sinks import replace_table
@@ -221,6 +221,11 @@ def product_adoption(spark: SparkSession, base_path: str) -> DataFrame:
     return scenarios.product_adoption(_wh(spark, base_path))
 
 
+def date_dimension(spark: SparkSession, base_path: str) -> DataFrame:
+    """The calendar covering every date the facts are keyed on (fiscal year from April)."""
+    return calendar.calendar_for_facts(_wh(spark, base_path))
+
+
 def loan_portfolio_risk(spark: SparkSession, base_path: str) -> DataFrame:
     """Needs ``fact_loan`` in the warehouse."""
     return scenarios.loan_portfolio_risk(_wh(spark, base_path))

@@ -9,6 +9,7 @@ enforce them.
 
 from __future__ import annotations
 
+import datetime
 from dataclasses import dataclass
 
 from pyspark.sql.types import StructType
@@ -116,6 +117,40 @@ def schema(table: str) -> StructType:
     return StructType.fromDDL(TABLE_DDL[table])
 
 
+# Declared column defaults.  ``NOW`` is the load time, ``TODAY`` the load date
+# and ``OPEN_ENDED`` the expiry date of a version that is still current.
+NOW = "now"
+TODAY = "today"
+OPEN_ENDED = datetime.date(9999, 12, 31)
+_AUDIT_TIMESTAMPS = ("created_timestamp", "updated_timestamp", "load_timestamp")
+_TABLE_DEFAULTS: dict[str, dict[str, object]] = {
+    "dim_geography": {"country_code": "US", "country_name": "United States"},
+    "fact_credit_score": {"score_date": TODAY},
+}
+
+
+def column_defaults(table: str) -> dict[str, object]:
+    """The declared default of each column of ``table`` that has one.
+
+    Audit timestamps (zone-less) default to the load time; versioned dimensions
+    open on the load date, stay current and expire at the open-ended date.
+    Transactions declare no defaults.
+    """
+    found: dict[str, object] = {}
+    for column in TABLE_DDL[table].split(", "):
+        name, type_name = column.split(" ", 1)
+        if name in _AUDIT_TIMESTAMPS and type_name == "timestamp_ntz":
+            found[name] = NOW
+        elif name == "effective_date":
+            found[name] = TODAY
+        elif name == "expiry_date":
+            found[name] = OPEN_ENDED
+        elif name == "is_current":
+            found[name] = True
+    found.update(_TABLE_DEFAULTS.get(table, {}))
+    return found
+
+
 # Columns declared NOT NULL, per table.
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "dim_geography": ("geography_key", "city_name"),

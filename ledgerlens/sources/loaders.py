@@ -7,6 +7,7 @@ its type fails the load (ANSI casts) instead of silently becoming NULL.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -49,25 +50,49 @@ def csv_load_ragged(spark: SparkSession, path: str, schema: StructType) -> DataF
     return _cast_to(raw, schema)
 
 
+def _default_value(value: object, now: dt.datetime | None):
+    if value == schemas.NOW:
+        return F.lit(now).cast("timestamp_ntz") if now else F.localtimestamp()
+    if value == schemas.TODAY:
+        return F.lit(now.date()) if now else F.current_date()
+    return F.lit(value)
+
+
+def column_defaults(
+    df: DataFrame, schema: StructType, defaults: dict | None = None, now: dt.datetime | None = None
+) -> DataFrame:
+    """``df`` with every column of ``schema``, in schema order, absent ones filled with their default.
+
+    ``defaults`` maps a column to a constant, ``schemas.NOW`` (load time) or
+    ``schemas.TODAY`` (load date); absent columns without one are NULL.  Columns
+    that ``df`` has keep their values, NULLs included.  Pass ``now`` to pin the
+    clock so that a rerun writes the same rows.
+    """
+    present = set(df.columns)
+    defaults = defaults or {}
+    cols = []
+    for f in schema.fields:
+        value = F.col(f.name) if f.name in present else _default_value(defaults.get(f.name), now)
+        cols.append(value.cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 def csv_load_columns(
-    spark: SparkSession, path: str, schema: StructType, columns: Sequence[str], defaults: dict | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    columns: Sequence[str],
+    defaults: dict | None = None,
+    now: dt.datetime | None = None,
 ) -> DataFrame:
-    """Load files holding only ``columns`` (in that order); other columns take ``defaults`` or NULL.
+    """Load files holding only ``columns`` (in that order); the others take their defaults.
 
     Quoted fields may contain newlines (transcripts, document chunks), so files
     are read whole rather than split.
     """
-    by_name = {f.name: f for f in schema.fields}
     file_schema = StructType([StructField(c, StringType(), True) for c in columns])
     raw = spark.read.options(**_CSV_OPTIONS, mode="FAILFAST", multiLine="true").schema(file_schema).csv(path)
-    defaults = defaults or {}
-    cols = []
-    for f in schema.fields:
-        if f.name in columns:
-            cols.append(F.col(f.name).cast(by_name[f.name].dataType).alias(f.name))
-        else:
-            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    return column_defaults(raw, schema, defaults, now)
 
 
 def read_delivered(spark: SparkSession, source_base: str, table: str, fmt: str = "parquet") -> DataFrame:
