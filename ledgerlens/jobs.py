@@ -276,13 +276,13 @@ def search_index_build(spark: SparkSession, base_path: str) -> DataFrame:
 
 
 def search_calls(spark: SparkSession, base_path: str) -> DataFrame:
-    index = search.call_index(_wh(spark, base_path).stg_call_center_log)
-    return search.search_calls(index, CALL_QUERY)
+    return search.search_calls(_wh(spark, base_path).stg_call_center_log, CALL_QUERY)
 
 
 def search_filtered(spark: SparkSession, base_path: str) -> DataFrame:
-    index = search.call_index(_wh(spark, base_path).stg_call_center_log)
-    return search.search_calls(index, CALL_QUERY, where=search.rep_month_filter("REP0001", 2025, 9))
+    return search.search_calls(
+        _wh(spark, base_path).stg_call_center_log, CALL_QUERY, where=search.rep_month_filter("REP0001", 2025, 9)
+    )
 
 
 def search_results_json(spark: SparkSession, base_path: str) -> DataFrame:
@@ -294,7 +294,7 @@ def document_chunking(spark: SparkSession, base_path: str) -> DataFrame:
 
 
 def search_marketing(spark: SparkSession, base_path: str) -> DataFrame:
-    return search.search_documents(search.document_index(_wh(spark, base_path).documents), DOCUMENT_QUERY)
+    return search.search_documents(_wh(spark, base_path).documents, DOCUMENT_QUERY)
 
 
 def search_vector_top_k(spark: SparkSession, base_path: str) -> DataFrame:

@@ -54,6 +54,30 @@ def test_results_json_lists_the_hits_in_rank_order(spark, sf001):
 def test_results_json_of_no_hits_is_an_empty_array(spark, sf001):
     from ledgerlens.plans import search
 
-    index = search.call_index(spark.read.parquet(f"{sf001}/stg_call_center_log.parquet"))
-    none = search.search_calls(index, "zzzzqqqq")
+    none = search.search_calls(spark.read.parquet(f"{sf001}/stg_call_center_log.parquet"), "zzzzqqqq")
     assert json.loads(search.search_results_json(none).collect()[0].results_json) == {"results": []}
+
+
+def test_one_pass_top_k_equals_ranking_over_the_postings_index(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators.search import bm25_scores, bm25_top_k, build_index, top_hits
+
+    # Made-up short texts, with a NULL text, an empty one, a repeated one and non-ASCII words.
+    texts = [
+        "card fee refund please", "Refund the card fee, card blocked", None, "", "card card card",
+        "unrelated talk about weather", "Gebühr für Karte refund", "card fee refund please", "fee", "!!!",
+    ] + [f"note {i} card" if i % 3 == 0 else f"note {i} loan fee" for i in range(200)]
+    docs = spark.createDataFrame([(i, t, i % 4) for i, t in enumerate(texts)], "id long, body string, grp int")
+    for query in ("card fee refund", "Gebühr", "loan", "zzzz"):
+        expected = top_hits(bm25_scores(build_index(docs, ["id"], "body"), query), ["id"], 7).orderBy("hit_rank")
+        got = bm25_top_k(docs, ["id"], "body", query, 7).orderBy("hit_rank")
+        assert [tuple(r) for r in got.select("hit_rank", "id", "score").collect()] == [
+            tuple(r) for r in expected.select("hit_rank", "id", "score").collect()
+        ], query
+    cands = docs.where(F.col("grp") == 1).select("id")
+    expected = top_hits(bm25_scores(build_index(docs, ["id"], "body"), "card fee", cands), ["id"], 5)
+    got = bm25_top_k(docs, ["id"], "body", "card fee", 5, ["grp"], where=F.col("grp") == 1)
+    assert sorted(tuple(r) for r in got.select("hit_rank", "id", "score").collect()) == sorted(
+        tuple(r) for r in expected.select("hit_rank", "id", "score").collect()
+    )
