@@ -229,11 +229,14 @@ def latest_scores(wh: Warehouse, as_of: dt.date = AS_OF) -> DataFrame:
     )
 
 
-def cross_sell_candidates(wh: Warehouse, as_of: dt.date = AS_OF) -> DataFrame:
+def cross_sell_candidates(wh: Warehouse, as_of: dt.date = AS_OF, max_broadcast_products: int = 100_000) -> DataFrame:
     """Card and loan products a current customer does not hold and whose minimum score they meet.
 
-    The product catalogue is a fixed-size table, so the score test is a
-    broadcast join; held products are removed with an anti join.
+    The score test is a broadcast join while the catalogue holds at most
+    ``max_broadcast_products`` eligible rows (counted first); a larger catalogue
+    is expanded to one row per product and integer score it admits, up to the
+    highest customer score, and joined on the score, so neither side is copied
+    to every task.  Held products are removed with an anti join.
     """
     customers = current_customer_keys(wh).join(
         latest_scores(wh, as_of).select("customer_key", F.col("credit_score").alias("latest_score")), "customer_key"
@@ -241,7 +244,14 @@ def cross_sell_candidates(wh: Warehouse, as_of: dt.date = AS_OF) -> DataFrame:
     products = wh.dim_product.where(
         F.col("product_type").isin("CREDIT_CARD", "LOAN") & F.col("min_credit_score").isNotNull()
     ).select("product_key", "product_name", "min_credit_score")
-    eligible = customers.join(F.broadcast(products), F.col("latest_score") >= F.col("min_credit_score"))
+    if products.count() <= max_broadcast_products:
+        eligible = customers.join(F.broadcast(products), F.col("latest_score") >= F.col("min_credit_score"))
+    else:
+        top = customers.agg(F.max("latest_score")).scalar()
+        admitted = products.where(F.col("min_credit_score") <= top).withColumn(
+            "latest_score", F.explode(F.sequence(F.col("min_credit_score"), top))
+        )
+        eligible = customers.join(admitted, "latest_score")
     return eligible.join(card_holdings(wh), ["customer_key", "product_key"], "left_anti").select(
         "customer_key", "product_key", "product_name", "latest_score"
     )
