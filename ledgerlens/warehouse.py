@@ -58,15 +58,19 @@ class Warehouse:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    This is ``spark.checkpoint.dir`` from the session.  When a session has none (a
-    test or a laptop), a fresh private folder is made and set, so that
-    ``DataFrame.checkpoint`` works there too.
+    This is ``spark.checkpoint.dir`` from the session.  When a local-mode session
+    has none (a test or a laptop), a fresh private folder is made and set, so that
+    ``DataFrame.checkpoint`` works there too.  A cluster session without the
+    setting is refused: a folder on one machine is not visible to executors and
+    is lost with it.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     made = tempfile.mkdtemp(prefix="ledgerlens-")
     spark.conf.set("spark.checkpoint.dir", made)
     spark.sparkContext.setCheckpointDir(made)

@@ -9,7 +9,7 @@ from ledgerlens.plans import views
 from ledgerlens.plans.calendar import CALENDAR_COLUMNS, date_dimension
 from ledgerlens.plans.catalog import register_warehouse
 from ledgerlens.sources.loaders import column_defaults
-from ledgerlens.warehouse import Warehouse
+from ledgerlens.warehouse import Warehouse, output_dir, shared_dir
 
 
 def _expected_day(d: dt.date, holidays: set[tuple[int, int]]) -> tuple:
@@ -85,3 +85,13 @@ def test_registered_views_answer_sql_like_the_functions(spark, sf001):
     assert got.n > 0
     assert (got.n, got.t) == (bp.count(), bp.agg({"total_transactions": "sum"}).first()[0])
     assert spark.sql("SELECT count(*) FROM fact_transaction").first()[0] == wh.fact_transaction.count()
+
+
+def test_written_tables_go_under_the_configured_shared_folder(spark):
+    base = spark.conf.get("spark.checkpoint.dir")
+    assert shared_dir(spark) == base.rstrip("/")
+    first = output_dir(spark, "calendar")
+    second = output_dir(spark, "calendar")
+    assert first.startswith(f"{base.rstrip('/')}/ledgerlens/calendar/")
+    assert first != second
+    assert output_dir(spark, "calendar", run="daily") == output_dir(spark, "calendar", run="daily")
