@@ -15,6 +15,8 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +34,39 @@ BLOCK_BYTES = 1_000_000
 
 _ODD_SPACE = re.compile(r"[^\S \n]")
 _LONG_SPACE = re.compile(r"[ \n][ \n][ \n]")
+_PUNCTUATION = ".,;:!?#$%&*|()\"'"
+
+
+class _Runs:
+    """Short arrays of ids, one after the other."""
+
+    def __init__(self) -> None:
+        self._ids, self._from, self._size = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self._size)
+
+    def add(self, ids: np.ndarray, size: np.ndarray) -> None:
+        self._from = np.concatenate((self._from, len(self._ids) + np.cumsum(size) - size))
+        self._size = np.concatenate((self._size, size))
+        self._ids = np.concatenate((self._ids, ids))
+
+    def join(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the runs ``which`` in one array, and each one's end in it."""
+        size = self._size[which]
+        upto = np.cumsum(size)
+        at = np.repeat(self._from[which] - upto + size, size)
+        at += np.arange(len(at))
+        return self._ids[at], upto
 
 
 class TextEncoder:
     """Encodes texts to exactly the ids that the tokenizer gives for the whole text.
 
-    A byte-level tokenizer splits text before every space that follows a word, so
-    such pieces can be encoded one by one and remembered.  Texts with other white
-    space than single spaces and line breaks are encoded whole.
+    A byte-level tokenizer splits text before every space that follows a word, and
+    between a word and the punctuation after it.  Such pieces can be encoded one by
+    one and remembered.  Texts with other white space than single spaces and line
+    breaks are encoded whole.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -50,25 +77,31 @@ class TextEncoder:
         self._restart()
 
     def _restart(self) -> None:
-        self._codes = WordCodes()
-        self._codes[None] = 0  # the end of a document
-        self._ids = np.full(1, self._end_id, dtype=np.uint32)
-        self._from = np.zeros(1, dtype=np.int64)
-        self._size = np.ones(1, dtype=np.int64)
+        self._pieces, self._piece_ids = WordCodes({None: 0}), _Runs()
+        self._parts, self._part_ids = WordCodes(), _Runs()
+        self._piece_ids.add(np.array([self._end_id], np.uint32), np.ones(1, np.int64))  # piece 0 ends a document
 
     def _learn(self) -> None:
-        new = list(self._codes)[len(self._from) :]
-        found = [x.ids for x in self._tokenizer.encode_batch(new, add_special_tokens=False)]
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        self._from = np.concatenate((self._from, len(self._ids) + np.cumsum(size) - size))
-        self._size = np.concatenate((self._size, size))
-        self._ids = np.concatenate((self._ids, np.fromiter((i for ids in found for i in ids), np.uint32, int(size.sum()))))
+        parts, sizes = [], []
+        for piece in islice(self._pieces, len(self._piece_ids), None):
+            word = piece.rstrip(_PUNCTUATION)
+            if word and word[-1].isalnum() and len(word) < len(piece):
+                parts += self._parts[word], self._parts[piece[len(word) :]]
+                sizes.append(2)
+            else:
+                parts.append(self._parts[piece])
+                sizes.append(1)
+        new = list(islice(self._parts, len(self._part_ids), None))
+        found = [x.ids for x in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        self._part_ids.add(np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)))
+        ids, upto = self._part_ids.join(np.array(parts, np.int64))
+        self._piece_ids.add(ids, np.diff(upto[np.cumsum(sizes) - 1], prepend=0))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, each text closed by the end id, and each text's end in it."""
-        if len(self._codes) > TABLE_WORDS:
+        if len(self._pieces) > TABLE_WORDS:
             self._restart()
-        look, codes, ends = self._codes.__getitem__, [], []
+        look, codes, ends = self._pieces.__getitem__, [], []
         for text in texts:
             if "\0" in text or _ODD_SPACE.search(text) or _LONG_SPACE.search(text) or text[-2:].isspace():
                 codes.append(look(text))
@@ -76,20 +109,23 @@ class TextEncoder:
                 codes.extend(map(look, text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")))
             codes.append(0)
             ends.append(len(codes))
-        if len(self._codes) > len(self._from):
+        if len(self._pieces) > len(self._piece_ids):
             self._learn()
-        which = np.fromiter(codes, np.int64, len(codes))
-        size = self._size[which]
-        upto = np.cumsum(size)
-        ids = self._ids[np.repeat(self._from[which] - upto + size, size) + np.arange(upto[-1] if len(upto) else 0)]
+        ids, upto = self._piece_ids.join(np.fromiter(codes, np.int64, len(codes)))
         return ids, upto[np.asarray(ends, dtype=np.int64) - 1]
 
 
+@cache
+def _encoder(path: str, end_id: int) -> TextEncoder:
+    """One encoder for all tasks of a Python worker, so that it learns each word once."""
+    return TextEncoder(path, end_id)
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian 32- or 16-bit numbers, by ``wide``) of every document; NULL text is empty."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path, end_id)
+        encoder = _encoder(tokenizer_path, end_id)
         for batch, texts in chunks(batches):
             ids, ends = encoder.encode(texts)
             wide = bool(len(ids)) and int(ids.max()) > 0xFFFF

@@ -13,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 
 #: Words a worker remembers before it starts its table afresh (bounds its memory).
-TABLE_WORDS = 400_000
+TABLE_WORDS = 600_000
 #: Characters of text that are turned into arrays at a time.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 1_000_000
 
 
 class WordCodes(dict):
