@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.sieve import passes, sieve
-from ledgerlens.llm.words import WordHasher, chunks, ngram_hashes
+from ledgerlens.llm.words import chunks, ngram_hashes, word_hasher
 from ledgerlens.warehouse import output_dir, shared_dir
 
 #: Words of a seed.
@@ -39,7 +39,7 @@ def passages(texts: DataFrame, key: str, words: int, flags: np.ndarray | None =
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        hasher = word_hasher()
         for batch, part in chunks(batches):
             ids = batch.column("id").to_pylist()
             all_words, ends = hasher.hashes(part)

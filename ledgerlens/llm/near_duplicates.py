@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
 from ledgerlens.llm.sieve import passes, sieve
-from ledgerlens.llm.words import WordHasher, chunks, ngram_hashes
+from ledgerlens.llm.words import chunks, ngram_hashes, word_hasher
 from ledgerlens.warehouse import output_dir, shared_dir
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
@@ -40,7 +40,7 @@ def word_weights(docs: DataFrame) -> np.ndarray:
     """A weight from 1 (in every document) to 2 (in one) for each bin of words."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, total = WordHasher(), np.zeros(WORD_BINS + 1, dtype=np.int64)
+        hasher, total = word_hasher(), np.zeros(WORD_BINS + 1, dtype=np.int64)
         for _, texts in chunks(batches):
             words, ends = hasher.hashes(texts)
             bins = (words >> np.uint64(48)).astype(np.int64) + np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0)) * WORD_BINS
@@ -106,7 +106,7 @@ def signatures(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``doc_id``, ``key`` (equal for equal words) and ``bands`` of every document; NULL if it has no words."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, sampler = WordHasher(), WeightedSampler()
+        hasher, sampler = word_hasher(), WeightedSampler()
         for batch, texts in chunks(batches):
             words, ends = hasher.hashes(texts)
             sets, keys, rows = [], [], []
@@ -149,7 +149,7 @@ def _shingle_table(docs: DataFrame, wanted: DataFrame, weights: np.ndarray) -> D
     flags = sieve(wanted.select(F.xxhash64("doc_id").alias("h")), "h")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        hasher = word_hasher()
         for whole in batches:
             some = whole.filter(pa.array(passes(flags, whole.column("h").to_numpy(zero_copy_only=False))))
             for batch, texts in chunks([some]):

@@ -56,8 +56,7 @@ class TextFeatures:
             words = text.split()
             codes.extend(map(self._codes.__getitem__, words))
             sizes.append(len(words))
-        new = list(self._codes)[len(self._traits) :]
-        if new:
+        if new := self._codes.take_new():
             self._traits = np.concatenate((self._traits, np.array([_traits(w) for w in new])))
         which, n = np.array(codes, dtype=np.int64), np.array(sizes, dtype=np.int64)
         ends = np.cumsum(n)

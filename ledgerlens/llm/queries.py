@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import chat, decontamination, mixing, near_duplicates, quality, token_store, topk
+from ledgerlens.llm import boilerplate, chat, decontamination, mixing, near_duplicates, pages, personal_data, quality, token_store, topk
 from ledgerlens.warehouse import output_dir
 
 #: File of the tokenizer within the folder that ``TOKENIZER_DIR`` names.
@@ -58,3 +58,18 @@ def near_duplicates_by_class(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
     return mixing.mix_report(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page's main text."""
+    return pages.extract_main_text(_table(spark, folder, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, by kind and place."""
+    return personal_data.find_personal_data(_table(spark, folder, "documents"))
+
+
+def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that many sources repeat."""
+    return boilerplate.remove_boilerplate(_table(spark, folder, "documents"))

@@ -16,7 +16,6 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,39 +33,14 @@ BLOCK_BYTES = 1_000_000
 
 _ODD_SPACE = re.compile(r"[^\S \n]")
 _LONG_SPACE = re.compile(r"[ \n][ \n][ \n]")
-_PUNCTUATION = ".,;:!?#$%&*|()\"'"
-
-
-class _Runs:
-    """Short arrays of ids, one after the other."""
-
-    def __init__(self) -> None:
-        self._ids, self._from, self._size = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def __len__(self) -> int:
-        return len(self._size)
-
-    def add(self, ids: np.ndarray, size: np.ndarray) -> None:
-        self._from = np.concatenate((self._from, len(self._ids) + np.cumsum(size) - size))
-        self._size = np.concatenate((self._size, size))
-        self._ids = np.concatenate((self._ids, ids))
-
-    def join(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the runs ``which`` in one array, and each one's end in it."""
-        size = self._size[which]
-        upto = np.cumsum(size)
-        at = np.repeat(self._from[which] - upto + size, size)
-        at += np.arange(len(at))
-        return self._ids[at], upto
 
 
 class TextEncoder:
     """Encodes texts to exactly the ids that the tokenizer gives for the whole text.
 
-    A byte-level tokenizer splits text before every space that follows a word, and
-    between a word and the punctuation after it.  Such pieces can be encoded one by
-    one and remembered.  Texts with other white space than single spaces and line
-    breaks are encoded whole.
+    A byte-level tokenizer splits text before every space that follows a word, so
+    such pieces can be encoded apart and remembered.  Texts with other white space
+    than single spaces and line breaks are encoded whole.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -74,45 +48,58 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._end_id = end_id
+        # New pieces are encoded many at a time, with a NUL between them, which stays a token of its own.
+        (self._nul,) = self._tokenizer.encode("\0", add_special_tokens=False).ids
+        if sum(self._tokenizer.id_to_token(self._nul) in token for token in self._tokenizer.get_vocab()) > 1:
+            raise ValueError(f"{path} joins NUL with other characters")
         self._restart()
 
     def _restart(self) -> None:
-        self._pieces, self._piece_ids = WordCodes({None: 0}), _Runs()
-        self._parts, self._part_ids = WordCodes(), _Runs()
-        self._piece_ids.add(np.array([self._end_id], np.uint32), np.ones(1, np.int64))  # piece 0 ends a document
-
-    def _learn(self) -> None:
-        parts, sizes = [], []
-        for piece in islice(self._pieces, len(self._piece_ids), None):
-            word = piece.rstrip(_PUNCTUATION)
-            if word and word[-1].isalnum() and len(word) < len(piece):
-                parts += self._parts[word], self._parts[piece[len(word) :]]
-                sizes.append(2)
-            else:
-                parts.append(self._parts[piece])
-                sizes.append(1)
-        new = list(islice(self._parts, len(self._part_ids), None))
-        found = [x.ids for x in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self._part_ids.add(np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)))
-        ids, upto = self._part_ids.join(np.array(parts, np.int64))
-        self._piece_ids.add(ids, np.diff(upto[np.cumsum(sizes) - 1], prepend=0))
+        self._pieces = WordCodes()
+        self._pieces[None] = 0  # the end of a document
+        self._ids, self._from, self._size = np.array([self._end_id], np.uint32), np.zeros(1, np.int64), np.ones(1, np.int64)
+
+    def _learn(self, pieces: list) -> None:
+        """Add the ids of new pieces.  Numbers stand for texts that are encoded whole, and so are contractions such as 's."""
+        apart = [i for i, x in enumerate(pieces) if isinstance(x, int) or x[:1] == "'"]
+        whole = [self._whole[pieces[i]] if isinstance(pieces[i], int) else pieces[i] for i in apart]
+        for i in apart:
+            pieces[i] = ""
+        joined = ["\0".join(pieces[i : i + 100]) + "\0" for i in range(0, len(pieces), 100)]
+        ids = np.concatenate([np.array(x.ids, np.uint32) for x in self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+        ends = np.flatnonzero(ids == self._nul)
+        starts = np.concatenate(([0], ends[:-1] + 1))
+        sizes = ends - starts
+        for i, text in zip(apart, whole, strict=True):
+            own = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            starts[i], sizes[i] = len(ids), len(own)
+            ids = np.concatenate((ids, own))
+        self._from = np.concatenate((self._from, starts + len(self._ids)))
+        self._size = np.concatenate((self._size, sizes))
+        self._ids = np.concatenate((self._ids, ids))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, each text closed by the end id, and each text's end in it."""
-        if len(self._pieces) > TABLE_WORDS:
+        if len(self._pieces) > TABLE_WORDS or len(self._ids) > 16 * TABLE_WORDS:
             self._restart()
         look, codes, ends = self._pieces.__getitem__, [], []
+        self._whole: dict[int, str] = {}
         for text in texts:
             if "\0" in text or _ODD_SPACE.search(text) or _LONG_SPACE.search(text) or text[-2:].isspace():
-                codes.append(look(text))
+                self._whole[len(self._pieces)] = text
+                codes.append(look(len(self._pieces)))
             else:
                 codes.extend(map(look, text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")))
             codes.append(0)
             ends.append(len(codes))
-        if len(self._pieces) > len(self._piece_ids):
-            self._learn()
-        ids, upto = self._piece_ids.join(np.fromiter(codes, np.int64, len(codes)))
-        return ids, upto[np.asarray(ends, dtype=np.int64) - 1]
+        if new := self._pieces.take_new():
+            self._learn(new)
+        which = np.array(codes, np.int64)
+        size = self._size[which]
+        upto = np.cumsum(size)
+        at = np.repeat(self._from[which] - upto + size, size)
+        at += np.arange(len(at))
+        return self._ids[at], upto[np.array(ends, np.int64) - 1]
 
 
 @cache

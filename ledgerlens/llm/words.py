@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,19 @@ CHUNK_CHARS = 1_000_000
 class WordCodes(dict):
     """Word to code, codes counting up from 0 in order of first sight."""
 
+    def __init__(self) -> None:
+        self._fresh: list[str] = []
+
     def __missing__(self, word: str) -> int:
         self[word] = code = len(self)
+        self._fresh.append(word)
         return code
 
+    def take_new(self) -> list[str]:
+        """The words that came since the last call, in order of their codes."""
+        fresh, self._fresh = self._fresh, []
+        return fresh
+
 
 def normal_form(word: str) -> str:
     """``word`` in lower case without the punctuation at its ends."""
@@ -57,7 +67,6 @@ class WordHasher:
     def __init__(self) -> None:
         self._codes = WordCodes()
         self._hashes = np.zeros(1024, dtype=np.uint64)
-        self._known = 0
 
     def hashes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' word hashes in one array, and each text's end in it."""
@@ -68,18 +77,22 @@ class WordHasher:
             words = text.split()
             codes.extend(map(look, words))
             sizes.append(len(words))
-        if len(self._codes) > self._known:
+        if new := self._codes.take_new():
             if len(self._codes) > len(self._hashes):
                 self._hashes = np.resize(self._hashes, 2 * len(self._codes))
-            new = list(self._codes)[self._known :]
-            self._hashes[self._known : len(self._codes)] = np.fromiter(map(word_hash, new), np.uint64, len(new))
-            self._known = len(self._codes)
+            self._hashes[len(self._codes) - len(new) : len(self._codes)] = np.fromiter(map(word_hash, new), np.uint64, len(new))
         found = self._hashes[np.fromiter(codes, np.int64, len(codes))]
         keep = found != 0
         kept = np.concatenate(([0], np.cumsum(keep)))
         return found[keep], kept[np.cumsum(np.asarray(sizes, dtype=np.int64))]
 
 
+@cache
+def word_hasher() -> WordHasher:
+    """One hasher for all tasks of a Python worker, so that it works out each word once."""
+    return WordHasher()
+
+
 def chunks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Record batches cut to about ``CHUNK_CHARS`` characters, with their texts (NULL as empty)."""
     for batch in batches:
