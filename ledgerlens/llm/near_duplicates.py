@@ -8,9 +8,10 @@ of samples are candidates, and their exact similarity decides.
 
 Exact copies (equal words) are set aside first, so a text copied a million times
 is compared once.  Documents in a bucket are compared with one of them, the
-bucket's centre, which differs from band to band, and in small buckets with each
-other; buckets that still hold several groups are gone through again with new
-centres until no link is found.
+bucket's centre, and in small buckets with each other.  Buckets of one group of
+copies mostly share a few centres, so that a document is not compared anew for
+every band.  Buckets that still hold several groups are gone through again with
+new centres until no link is found.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ BANDS, ROWS = 16, 4
 WORD_BINS = 1 << 16
 #: Buckets up to this size are compared pair by pair.
 SMALL_BUCKET = 6
+#: So many different orders of the documents decide which one is a bucket's centre.
+CENTRE_ORDERS = 4
 
 
 def word_weights(docs: DataFrame) -> np.ndarray:
@@ -210,7 +213,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     # Rows of one bucket: a document of each distinct text whose samples agree in that band.
     bucketed = signed.join(texts, ["key", "doc_id"]).select("doc_id", F.explode("bands").alias("bucket"))
-    crowded = bucketed.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("centre")).where("n > 1")
+    drawn = F.xxhash64("doc_id", F.pmod("bucket", F.lit(CENTRE_ORDERS)))
+    crowded = bucketed.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("doc_id", drawn).alias("centre")).where("n > 1")
     crowded.write.parquet(f"{out}/buckets")
     crowded = spark.read.parquet(f"{out}/buckets")
     bucketed.join(crowded, "bucket").write.parquet(f"{out}/members")
