@@ -11,17 +11,17 @@ from ledgerlens.warehouse import shared_dir
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for the nodes of the links ``a``, ``b``.
 
-    Every node takes the smallest label among its neighbours and then that
-    label's own label, until nothing changes; so long chains shrink fast.
+    Every node takes the smallest label among itself, its neighbours and the node
+    that its own label names, until nothing changes; so long chains shrink fast.
     """
     shared_dir(links.sparkSession)
-    edges = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")).checkpoint()
+    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    edges = both.union(both.select("a", F.col("a").alias("b"))).distinct().checkpoint()
+    labels = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")).checkpoint()
     while True:
-        near = edges.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("near"))
-        taken = labels.join(near, F.col("node") == F.col("a")).select("node", F.col("label").alias("old"), F.least("label", "near").alias("label")).checkpoint()
-        ahead = taken.select(F.col("node").alias("label"), F.col("label").alias("further"))
-        jumped = taken.join(ahead, "label").select("node", "old", F.least("label", "further").alias("label")).checkpoint()
-        labels = jumped.select("node", "label")
-        if jumped.where("label <> old").isEmpty():
+        seen = edges.union(labels.select(F.col("node").alias("a"), F.col("label").alias("b"))).join(labels, F.col("b") == F.col("node"))
+        own = F.max(F.when(F.col("a") == F.col("b"), F.col("label")))
+        taken = seen.groupBy("a").agg(F.min("label").alias("label"), own.alias("old")).checkpoint()
+        labels = taken.select(F.col("a").alias("node"), "label")
+        if taken.where("label <> old").isEmpty():
             return labels.select("node", F.col("label").alias("component"))

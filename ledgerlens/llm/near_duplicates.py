@@ -20,7 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
@@ -37,6 +37,8 @@ WORD_BINS = 1 << 16
 SMALL_BUCKET = 6
 #: So many different orders of the documents decide which one is a bucket's centre.
 CENTRE_ORDERS = 4
+#: Members of a bucket's largest group that its other groups are compared with at a time.
+MET_MEMBERS = 4
 
 
 def word_weights(docs: DataFrame) -> np.ndarray:
@@ -234,15 +236,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             break
         links = spark.read.parquet(f"{out}/links")
         groups = components(links)
-        # Large buckets with several groups: one document of each group meets one of the bucket's largest group.
+        # Large buckets with several groups: one document of each group meets some of the bucket's largest group.
         turn += 1
         placed = members.where(F.col("n") > SMALL_BUCKET).join(groups, F.col("doc_id") == F.col("node"), "left")
         placed = placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
-        drawn = F.xxhash64("doc_id", "bucket", F.lit(turn))
-        parts = placed.groupBy("bucket", "group").agg(F.count("*").alias("size"), F.min_by("doc_id", drawn).alias("doc_id")).checkpoint()
-        main = parts.groupBy("bucket").agg(F.max(F.struct("size", "group", "doc_id")).alias("main"), F.count("*").alias("groups")).where("groups > 1").checkpoint()
-        met = parts.join(main, "bucket").where(F.col("group") != F.col("main.group"))
-        pairs = met.select(F.least("doc_id", "main.doc_id").alias("a"), F.greatest("doc_id", "main.doc_id").alias("b")).distinct()
+        some = F.array(*(F.min_by("doc_id", F.xxhash64("doc_id", "bucket", F.lit(turn * MET_MEMBERS + i))) for i in range(MET_MEMBERS)))
+        parts = placed.groupBy("bucket", "group").agg(F.count("*").alias("size"), some.alias("some")).checkpoint()
+        main = parts.groupBy("bucket").agg(F.max(F.struct("size", "group", "some")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+        met = parts.join(main, "bucket").where(F.col("group") != F.col("main.group")).select(F.col("some")[0].alias("one"), F.explode("main.some").alias("two"))
+        pairs = met.select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")).distinct()
     classes = texts.select("key", F.col("doc_id").alias("first_id"))
     if links is not None:
         classes = classes.join(groups, F.col("first_id") == F.col("node"), "left").select("key", F.coalesce("component", "first_id").alias("first_id"))
