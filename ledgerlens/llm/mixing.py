@@ -98,10 +98,9 @@ def source_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return found.select("p.source", "source_size", "target", "epochs", F.coalesce("last_key", F.lit(-1.0)).alias("last_key")).checkpoint()
 
 
-def _with_copies(docs: DataFrame, key: Column, plan: DataFrame) -> DataFrame:
-    plan = plan.select(F.col("source").alias("_source"), F.col("source_size").alias("_source_size"), F.col("target").alias("_target"), F.col("epochs").alias("_epochs"), F.col("last_key").alias("_last_key"))
-    joined = docs.join(plan, F.col("source").eqNullSafe(F.col("_source")))
-    return joined.withColumn("_copies", F.col("_epochs") + (key <= F.col("_last_key")).cast("int"))
+def _copies(key: Column) -> Column:
+    """How often a document is taken: in every whole epoch, and once more if its key is small enough."""
+    return F.col("p.epochs") + (key <= F.col("p.last_key")).cast("int")
 
 
 def mix_report(docs: DataFrame, quality: Column | None = None) -> DataFrame:
@@ -109,8 +108,8 @@ def mix_report(docs: DataFrame, quality: Column | None = None) -> DataFrame:
     shared_dir(docs.sparkSession)
     sized = sized_documents(docs, quality).checkpoint()
     plan = source_plan(sized, source_targets(sized))
-    rows = _with_copies(sized, F.col("key"), plan)
-    return rows.select("doc_id", "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target"), (F.col("_copies") * F.col("size")).alias("taken"))
+    rows = sized.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
+    return rows.select("doc_id", "size", "source_size", "target", (_copies(F.col("key")) * F.col("size")).alias("taken"))
 
 
 def mix(docs: DataFrame, quality: Column | None = None) -> DataFrame:
@@ -119,6 +118,7 @@ def mix(docs: DataFrame, quality: Column | None = None) -> DataFrame:
     sized = sized_documents(docs, quality).checkpoint()
     plan = source_plan(sized, source_targets(sized))
     weight = letter_share(F.col("text")) if quality is None else F.greatest(quality, F.lit(1e-9))
-    rows = _with_copies(docs, sampling_key(F.col("doc_id"), weight), plan)
-    copies = F.array_repeat(F.lit(0), F.col("_copies").cast("int"))
-    return rows.select(*docs.columns, F.explode(copies).alias("_copy")).drop("_copy")
+    packed = docs.select(F.struct(*docs.columns).alias("doc"), sampling_key(F.col("doc_id"), weight).alias("key"))
+    rows = packed.join(plan.alias("p"), F.col("doc.source").eqNullSafe(F.col("p.source")))
+    copies = F.array_repeat(F.lit(0), _copies(F.col("key")).cast("int"))
+    return rows.select("doc", F.explode(copies).alias("copy")).select("doc.*")

@@ -46,12 +46,15 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _PARTS = frozenset("article aside body div footer form header main nav section ul ol table button select dialog figure".split())
 _NAMED = frozenset("aside footer form header nav button select dialog".split())
-_PLAIN = ((), False)
+_LAYOUT = re.compile(r"(?:^|-)(?:has|with|without|no)-")  # a class such as has-sidebar names the page's layout, not the part
+#: Names around a text, and how many of them belong to the labelled main part or enclose it (None outside that part).
+Around = tuple[tuple[str, ...], int | None]
+_PLAIN: Around = ((), None)
 
 
-def _tokens(html: str) -> Iterator[tuple[str, str, tuple[tuple[str, ...], bool]]]:
-    """Texts and tags in order, each with the names of the parts around it and whether it is in the labelled main part."""
-    parts: list[tuple[str, tuple[tuple[str, ...], bool]]] = []
+def _tokens(html: str) -> Iterator[tuple[str, str, Around]]:
+    """Texts and tags in order, each with what is around it."""
+    parts: list[tuple[str, Around]] = []
     for token in _TOKEN.finditer(html):
         tag = token[3]
         around = parts[-1][1] if parts else _PLAIN
@@ -69,12 +72,12 @@ def _tokens(html: str) -> Iterator[tuple[str, str, tuple[tuple[str, ...], bool]]
                         pass
             else:
                 names, inside = around
-                main = tag in ("article", "main")
-                own = {w for found in _NAMES.findall(token[4]) for w in re.split(r"[\s_]+", "".join(found).lower()) if w}
+                own = {w for found in _NAMES.findall(token[4]) for w in re.split(r"[\s_]+", "".join(found).lower()) if w and not _LAYOUT.search(w)}
                 own |= {piece for w in own for piece in w.split("-")}
-                if tag in _NAMED and not (tag == "header" and inside):
+                if tag in _NAMED and not (tag == "header" and inside is not None):
                     own.add(tag)
-                parts.append((tag, (names + tuple(sorted(own)), inside or main)))
+                names += tuple(sorted(own))
+                parts.append((tag, (names, len(names) if inside is None and tag in ("article", "main") else inside)))
         yield tag, "", around
 
 
@@ -83,12 +86,16 @@ def _is_labelled(html: str) -> bool:
 
 
 def count_names(html: str) -> Counter:
-    """On a labelled page, how many words stand in parts of each name, within and outside the main part."""
+    """On a labelled page, how many words stand in parts of each name, within and outside the main part.
+
+    A part within the main one that is known not to hold main text counts as outside.
+    """
     counts: Counter = Counter()
     for tag, text, (names, inside) in _tokens(html):
         if not tag and (n := len(text.split())):
+            main = {x for i, x in enumerate(names) if inside is not None and (i < inside or x not in SURROUNDINGS)}
             for name in set(names):
-                counts[name, inside] += n
+                counts[name, name in main] += n
     return counts
 
 
