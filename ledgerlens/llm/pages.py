@@ -112,9 +112,11 @@ def main_text(html: str, weights: dict[str, float]) -> str:
     """The text of the best-scoring stretch, one line per block, without the surroundings that lie within it."""
     best = (0.0, 0, 0)
     score, first, pieces = 0.0, 0, []
-    for tag, text, (names, _) in _tokens(html):
+    for tag, text, (names, inside) in _tokens(html):
         worst = min((weights.get(n, 0.0) for n in names), default=0.0)
         value = -TAG_COST if tag else len(text.split()) * (worst if worst < -0.5 else 1.0)
+        if worst < -0.5 and inside is not None:
+            value = 0.0  # what is set into the marked main part is left out, but doesn't end it
         pieces.append((tag, text if worst >= -0.5 else ""))
         if score <= 0:
             score, first = 0.0, len(pieces) - 1
