@@ -7,6 +7,16 @@ from pyspark.sql import functions as F
 
 from ledgerlens.warehouse import shared_dir
 
+#: Rows of links or labels that one task handles.
+ROWS_PER_TASK = 500_000
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """The rows, stored in as many partitions as their number asks for, so that small graphs need no shuffles."""
+    stored = rows.checkpoint()
+    tasks = 1 + stored.count() // ROWS_PER_TASK
+    return stored.coalesce(tasks).checkpoint().coalesce(tasks)
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for the nodes of the links ``a``, ``b``.
@@ -15,13 +25,25 @@ def components(links: DataFrame) -> DataFrame:
     that its own label names, until nothing changes; so long chains shrink fast.
     """
     shared_dir(links.sparkSession)
+    tasks = links.rdd.getNumPartitions()
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    edges = both.union(both.select("a", F.col("a").alias("b"))).distinct().checkpoint()
-    labels = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")).checkpoint()
+    edges = both.union(both.select("a", F.col("a").alias("b"))).coalesce(tasks).distinct().checkpoint().coalesce(tasks)
+    labels = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")).checkpoint().coalesce(tasks)
     while True:
-        seen = edges.union(labels.select(F.col("node").alias("a"), F.col("label").alias("b"))).join(labels, F.col("b") == F.col("node"))
+        ahead = edges.union(labels.select(F.col("node").alias("a"), F.col("label").alias("b"))).coalesce(tasks)
+        seen = ahead.join(labels, F.col("b") == F.col("node"))
         own = F.max(F.when(F.col("a") == F.col("b"), F.col("label")))
-        taken = seen.groupBy("a").agg(F.min("label").alias("label"), own.alias("old")).checkpoint()
+        taken = seen.groupBy("a").agg(F.min("label").alias("label"), own.alias("old")).checkpoint().coalesce(tasks)
         labels = taken.select(F.col("a").alias("node"), "label")
         if taken.where("label <> old").isEmpty():
             return labels.select("node", F.col("label").alias("component"))
+
+
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``node``, ``component``) after further ``links`` between nodes, old or new; only the linked groups are gone through."""
+    of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
+    between = links.join(of("a"), "a", "left").join(of("b"), "b", "left").select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b"))
+    joined = components(gathered(between)).select(F.col("node").alias("old"), F.col("component").alias("new"))
+    moved = groups.join(joined, F.col("component") == F.col("old"), "left").select("node", F.coalesce("new", "component").alias("component"))
+    fresh = joined.join(groups, F.col("old") == F.col("node"), "left_anti").select("old", "new")
+    return gathered(moved.union(fresh))

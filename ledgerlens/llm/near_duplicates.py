@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import components
+from ledgerlens.llm.components import components, gathered, merged
 from ledgerlens.llm.sieve import passes, sieve
 from ledgerlens.llm.words import chunks, ngram_hashes, word_hasher
 from ledgerlens.warehouse import output_dir, shared_dir
@@ -229,16 +229,16 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     mates = mates.select("a", F.explode("ids").alias("b")).where("a < b")
     starred = members.where((F.col("n") > SMALL_BUCKET) & (F.col("doc_id") != F.col("centre")))
     pairs = mates.union(starred.select(F.least("doc_id", "centre"), F.greatest("doc_id", "centre"))).distinct()
-    links, turn = None, 0
+    large = gathered(members.where(F.col("n") > SMALL_BUCKET).select("bucket", "doc_id"))
+    groups, turn = None, 0
     while True:
-        _verified(pairs, shingles).write.parquet(f"{out}/links/turn={turn}")
-        if spark.read.parquet(f"{out}/links/turn={turn}").isEmpty():
+        links = gathered(_verified(pairs, shingles))
+        if links.isEmpty():
             break
-        links = spark.read.parquet(f"{out}/links")
-        groups = components(links)
+        groups = components(links) if groups is None else merged(groups, links)
         # Large buckets with several groups: one document of each group meets some of the bucket's largest group.
         turn += 1
-        placed = members.where(F.col("n") > SMALL_BUCKET).join(groups, F.col("doc_id") == F.col("node"), "left")
+        placed = large.join(groups, F.col("doc_id") == F.col("node"), "left")
         placed = placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
         some = F.array(*(F.min_by("doc_id", F.xxhash64("doc_id", "bucket", F.lit(turn * MET_MEMBERS + i))) for i in range(MET_MEMBERS)))
         parts = placed.groupBy("bucket", "group").agg(F.count("*").alias("size"), some.alias("some")).checkpoint()
@@ -246,7 +246,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         met = parts.join(main, "bucket").where(F.col("group") != F.col("main.group")).select(F.col("some")[0].alias("one"), F.explode("main.some").alias("two"))
         pairs = met.select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")).distinct()
     classes = texts.select("key", F.col("doc_id").alias("first_id"))
-    if links is not None:
+    if groups is not None:
         classes = classes.join(groups, F.col("first_id") == F.col("node"), "left").select("key", F.coalesce("component", "first_id").alias("first_id"))
     classes = classes.checkpoint()
     found = signed.select("doc_id", "key").join(classes, "key").select("doc_id", F.col("first_id").alias("class_id"))
