@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.warehouse import shared_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -28,14 +30,13 @@ def number_rows(
     order: Sequence[Column | str],
     name: str = "row_number",
     partitions: int | None = None,
-    pin: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Number rows 1..N in ``order`` (ascending columns or Column sort orders).
 
     Returns the numbered rows and the partition offset table (``_part``,
-    ``_offset``, ``_count``, ``_total``).  With ``pin`` the numbered rows are
-    checkpointed to the shared folder, so a lost executor cannot renumber rows
-    that tie on the whole sort key.
+    ``_offset``, ``_count``, ``_total``).  The placed rows are checkpointed to the
+    shared folder before they are counted: placed anew, with other range bounds,
+    they would no longer fit their offsets.
     """
     n = _partition_count(df, partitions)
     mask = (1 << _LOCAL_BITS) - 1
@@ -47,11 +48,8 @@ def number_rows(
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(mask)))
         .drop("_mid")
     )
-    if pin:
-        from ledgerlens.warehouse import shared_dir
-
-        shared_dir(df.sparkSession)
-        tagged = tagged.checkpoint()
+    shared_dir(df.sparkSession)
+    tagged = tagged.checkpoint()
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_count"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

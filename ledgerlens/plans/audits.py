@@ -108,39 +108,23 @@ def type_audit(wh: Warehouse) -> DataFrame:
 
 
 def warehouse_audit(wh: Warehouse, out_dir: str) -> DataFrame:
-    """Run every load check and write one summary row per check, table and column.
+    """Run every load check and write one summary row per check and column that has findings.
 
-    ``findings`` counts listed items (repeated key values, orphan values, failing
-    rows; for NULL checks the NULL count) and ``affected_rows`` the rows behind
-    them.  The summary replaces ``<out_dir>/summary``; detail tables sit beside it.
+    ``findings`` counts NULLs, repeated key values, rows without a parent row, or
+    values that break a rule.  The summary replaces ``<out_dir>/summary``; the
+    checks' own results are written beside it.
     """
-    nulls = not_null_audit(wh)
-    keys = unique_key_audit(wh)
-    orphans = foreign_key_audit(wh)
-    values = type_audit(wh)
-    detail = {"not_null": nulls, "unique_key": keys, "foreign_key": orphans, "type": values}
-    stored = {name: replace_table(df, f"{out_dir}/{name}") for name, df in detail.items()}
-    summary = _union(
-        [
-            stored["not_null"].select(
-                F.lit("not_null").alias("check_name"), "table_name", "column_name",
-                F.col("null_count").alias("findings"), F.col("null_count").alias("affected_rows"),
-            ),
-            stored["unique_key"].groupBy("table_name", "column_name").agg(
-                F.count(F.lit(1)).alias("findings"), F.sum("occurrences").alias("affected_rows")
-            ).select(F.lit("unique_key").alias("check_name"), "table_name", "column_name", "findings", "affected_rows"),
-            stored["foreign_key"].groupBy("child_table", "child_column").agg(
-                F.count(F.lit(1)).alias("findings"), F.sum("orphan_rows").alias("affected_rows")
-            ).select(
-                F.lit("foreign_key").alias("check_name"), F.col("child_table").alias("table_name"),
-                F.col("child_column").alias("column_name"), "findings", "affected_rows",
-            ),
-            stored["type"].groupBy("table_name", "column_name", "reason").agg(
-                F.count(F.lit(1)).alias("findings"), F.count(F.lit(1)).alias("affected_rows")
-            ).select(
-                F.concat(F.lit("type:"), F.col("reason")).alias("check_name"), "table_name", "column_name",
-                "findings", "affected_rows",
-            ),
-        ]
-    ).select("check_name", "table_name", "column_name", F.col("findings").cast("bigint"), F.col("affected_rows").cast("bigint"))
-    return replace_table(summary, f"{out_dir}/summary")
+    checks = [
+        ("not_null", not_null_audit(wh), "table_name", "column_name", F.sum("null_count")),
+        ("unique", unique_key_audit(wh), "table_name", "column_name", F.count(F.lit(1))),
+        ("foreign_key", foreign_key_audit(wh), "child_table", "child_column", F.sum("orphan_rows")),
+        ("type", type_audit(wh), "table_name", "column_name", F.count(F.lit(1))),
+    ]
+    summary = [
+        replace_table(found, f"{out_dir}/{name}")
+        .groupBy(F.col(table).alias("table_name"), F.col(column).alias("column_name"))
+        .agg(findings.cast("bigint").alias("findings"))
+        .select(F.lit(name).alias("check_name"), "table_name", "column_name", "findings")
+        for name, found, table, column, findings in checks
+    ]
+    return replace_table(_union(summary).where("findings > 0"), f"{out_dir}/summary")

@@ -397,7 +397,7 @@ def scd2_apply(
     closing = real.select(F.col(key_col).alias("_closing")).distinct()
     high_water = dim.agg(F.max(key_col)).first()[0] or 0
     new_rows = real.select(id_col, key_col, *tracked)
-    numbered, _ = number_rows(new_rows, [key_col, id_col], "_n", pin=False)
+    numbered, _ = number_rows(new_rows, [key_col, id_col], "_n")
     other_cols = [c for c in dim.columns if c not in (id_col, key_col, *tracked)]
     template = current.select(key_col, *other_cols)
     additions = (

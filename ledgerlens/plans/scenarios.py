@@ -229,14 +229,12 @@ def latest_scores(wh: Warehouse, as_of: dt.date = AS_OF) -> DataFrame:
     )
 
 
-def cross_sell_candidates(wh: Warehouse, as_of: dt.date = AS_OF, max_broadcast_products: int = 100_000) -> DataFrame:
+def cross_sell_candidates(wh: Warehouse, as_of: dt.date = AS_OF) -> DataFrame:
     """Card and loan products a current customer does not hold and whose minimum score they meet.
 
-    The score test is a broadcast join while the catalogue holds at most
-    ``max_broadcast_products`` eligible rows (counted first); a larger catalogue
-    is expanded to one row per product and integer score it admits, up to the
-    highest customer score, and joined on the score, so neither side is copied
-    to every task.  Held products are removed with an anti join.
+    Every product is expanded to one row per whole score it admits, up to the
+    highest customer score, and joined on the score, so neither side has to be
+    copied to every task.  Held products are removed with an anti join.
     """
     customers = current_customer_keys(wh).join(
         latest_scores(wh, as_of).select("customer_key", F.col("credit_score").alias("latest_score")), "customer_key"
@@ -244,14 +242,11 @@ def cross_sell_candidates(wh: Warehouse, as_of: dt.date = AS_OF, max_broadcast_p
     products = wh.dim_product.where(
         F.col("product_type").isin("CREDIT_CARD", "LOAN") & F.col("min_credit_score").isNotNull()
     ).select("product_key", "product_name", "min_credit_score")
-    if products.count() <= max_broadcast_products:
-        eligible = customers.join(F.broadcast(products), F.col("latest_score") >= F.col("min_credit_score"))
-    else:
-        top = customers.agg(F.max("latest_score")).scalar()
-        admitted = products.where(F.col("min_credit_score") <= top).withColumn(
-            "latest_score", F.explode(F.sequence(F.col("min_credit_score"), top))
-        )
-        eligible = customers.join(admitted, "latest_score")
+    top = customers.agg(F.max("latest_score")).scalar()
+    admitted = products.where(F.col("min_credit_score") <= top).withColumn(
+        "latest_score", F.explode(F.sequence(F.col("min_credit_score"), top))
+    )
+    eligible = customers.join(admitted, "latest_score")
     return eligible.join(card_holdings(wh), ["customer_key", "product_key"], "left_anti").select(
         "customer_key", "product_key", "product_name", "latest_score"
     )
@@ -592,48 +587,45 @@ def loan_portfolio_risk(wh: Warehouse, as_of: dt.date = AS_OF) -> DataFrame:
     """Loan count, principal, principal-weighted rate and mean term by product category, status and risk.
 
     The risk category is that of the borrower's latest credit reading on or
-    before ``as_of`` (ties: higher score key), trimmed and upper-cased so that
-    spellings such as 'Good ' and 'GOOD' form one group; borrowers without a
-    reading, and loans without a borrower, form a NULL group, as do loans whose
-    product is not in the catalogue.  The weighted rate is
-    ``sum(amount * rate) / sum(amount)`` over loans carrying both values, at four
-    places; the mean term is at two places, both rounded half up.
+    before ``as_of`` (ties: higher score key).  Status and risk category are
+    trimmed and lower-cased; missing values form groups of their own.  The
+    weighted rate covers loans with both an amount and a rate.
 
     Loans are first summed per borrower, product and status (a partial
     aggregation on every task), so the join to the credit readings sees a few
     rows per borrower however many loans one borrower holds.
     """
+    plain = lambda column: F.lower(F.trim(F.col(column)))
     rated = F.col("loan_amount").isNotNull() & F.col("interest_rate").isNotNull()
-    per_borrower = wh.fact_loan.groupBy("customer_key", "product_key", "loan_status").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("loan_amount").alias("_principal"),
-        F.sum(F.when(rated, F.col("loan_amount") * F.col("interest_rate"))).alias("_weighted"),
-        F.sum(F.when(rated, F.col("loan_amount"))).alias("_rated_principal"),
-        F.sum("loan_term_months").alias("_term_sum"),
-        F.count("loan_term_months").alias("_term_n"),
-    )
+    sums = {
+        "loan_count": F.count(F.lit(1)),
+        "total_principal": F.sum("loan_amount"),
+        "_weighted": F.sum(F.when(rated, F.col("loan_amount") * F.col("interest_rate"))),
+        "_rated": F.sum(F.when(rated, F.col("loan_amount"))),
+        "_months": F.sum("loan_term_months"),
+        "_terms": F.count("loan_term_months"),
+    }
+    loans = wh.fact_loan.select(
+        "customer_key", "product_key", plain("loan_status").alias("loan_status"), "loan_amount", "interest_rate", "loan_term_months"
+    )
+    per_borrower = loans.groupBy("customer_key", "product_key", "loan_status").agg(*[v.alias(k) for k, v in sums.items()])
     risk = latest_as_of(
         wh.fact_credit_score, "customer_key", "score_date", F.lit(as_of), "credit_score_key", ["credit_risk_category"]
-    ).select("customer_key", F.upper(F.trim(F.col("credit_risk_category"))).alias("credit_risk_category"))
-    categories = wh.dim_product.select("product_key", "product_category")
+    ).select("customer_key", plain("credit_risk_category").alias("risk_category"))
     grouped = (
         per_borrower.join(risk, "customer_key", "left")
-        .join(categories, "product_key", "left")
-        .groupBy("product_category", "loan_status", "credit_risk_category")
-        .agg(*[F.sum(c).alias(c) for c in ("_n", "_principal", "_weighted", "_rated_principal", "_term_sum", "_term_n")])
-    )
-    return grouped.orderBy(
-        F.col("product_category").asc_nulls_last(),
-        F.col("loan_status").asc_nulls_last(),
-        F.col("credit_risk_category").asc_nulls_last(),
-    ).select(
+        .join(wh.dim_product.select("product_key", "product_category"), "product_key", "left")
+        .groupBy("product_category", "loan_status", "risk_category")
+        .agg(*[F.sum(k).alias(k) for k in sums])
+    )
+    return grouped.select(
         "product_category",
         "loan_status",
-        "credit_risk_category",
-        F.col("_n").alias("loan_count"),
-        F.col("_principal").cast("decimal(38,2)").alias("total_principal"),
-        divide_half_up(F.col("_weighted"), F.col("_rated_principal"), 4, den_scale=2).alias("weighted_interest_rate"),
-        mean_half_up(F.col("_term_sum"), F.col("_term_n"), 2).alias("avg_term_months"),
+        "risk_category",
+        "loan_count",
+        F.col("total_principal").cast("decimal(38,2)").alias("total_principal"),
+        F.try_divide(F.col("_weighted").cast("double"), F.col("_rated").cast("double")).alias("weighted_rate"),
+        F.try_divide(F.col("_months").cast("double"), F.col("_terms").cast("double")).alias("mean_term_months"),
     )
 
 

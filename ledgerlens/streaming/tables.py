@@ -35,6 +35,17 @@ def bucket_of(col: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
+def stored_buckets(spark: SparkSession, path: str, buckets: int) -> int:
+    """How many hash buckets the table at ``path`` has; ``buckets`` if it is new, which is then kept beside it."""
+    try:
+        return spark.read.schema("buckets int").parquet(f"{path}_layout").first()["buckets"]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(f"{path}_layout")
+    return buckets
+
+
 def read_partitions(spark: SparkSession, path: str, schema: StructType, part_col: str, values: DataFrame) -> DataFrame:
     """Rows of the table at ``path`` in the partitions listed in ``values`` (empty if no table yet).
 
@@ -43,7 +54,9 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType, part_col
     """
     try:
         table = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return table.join(F.broadcast(values), part_col, "left_semi")
 

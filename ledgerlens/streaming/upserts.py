@@ -16,13 +16,13 @@ from ledgerlens import schemas
 from ledgerlens.functions.text import tokens
 from ledgerlens.plans.prepare import STAGED_CALL_COLUMNS, latest_staged_calls
 from ledgerlens.sources.sinks import replace_table
-from ledgerlens.streaming.tables import bucket_of, overwrite_partitions, read_partitions, read_table_stream
+from ledgerlens.streaming.tables import bucket_of, overwrite_partitions, read_partitions, read_table_stream, stored_buckets
 
 
 
-def _buckets(spark: SparkSession) -> int:
-    """Hash buckets of the stored tables: one per shuffle partition of the session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _buckets(spark: SparkSession, table_path: str) -> int:
+    """Hash buckets of the stored table; a new one gets one per shuffle partition of the session."""
+    return stored_buckets(spark, table_path, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 
@@ -45,11 +45,14 @@ POSTINGS_STORED = StructType(
 
 
 def _winners(batch: DataFrame, live: DataFrame, buckets: int) -> DataFrame:
-    """Batch rows (latest per call) that are newer than the live version, or first seen."""
+    """Batch rows (latest per call) that are first seen, or not older than the live version.
+
+    An equal version wins too, so that a replayed batch redoes what a stop left undone.
+    """
     newest = latest_staged_calls(batch).withColumn("_bucket", bucket_of(F.col("call_id"), buckets))
     current = live.select("call_id", F.col("load_timestamp").alias("_live_ts"))
     return newest.join(current, "call_id", "left").where(
-        F.col("_live_ts").isNull() | (F.col("load_timestamp") > F.col("_live_ts"))
+        F.col("_live_ts").isNull() | (F.col("load_timestamp") >= F.col("_live_ts"))
     ).drop("_live_ts")
 
 
@@ -59,7 +62,7 @@ def merge_calls(batch: DataFrame, table_path: str, staging: str, buckets: int |
     ``buckets`` must stay the same for the life of a table.
     """
     spark = batch.sparkSession
-    buckets = buckets or _buckets(spark)
+    buckets = buckets or _buckets(spark, table_path)
     touched = batch.select(bucket_of(F.col("call_id"), buckets).alias("_bucket")).distinct()
     live = read_partitions(spark, table_path, _calls_stored(), "_bucket", touched)
     # The winners are written out before the table they were compared with is replaced.
@@ -122,7 +125,7 @@ def search_index_refresh(spark: SparkSession, source_path: str, out_dir: str, ma
     """
     versions = f"{out_dir}/versions"
     postings_path = f"{out_dir}/postings"
-    buckets = _buckets(spark)
+    buckets = _buckets(spark, versions)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         staging = f"{out_dir}/_staging/{batch_id}"

@@ -67,6 +67,12 @@ def test_warehouse_load_counts_every_delivered_row_and_reruns_identically(spark,
 
 def test_warehouse_audit_summarises_every_check(spark, sf001):
     summary = jobs.warehouse_audit(spark, sf001)
-    checks = {r.check_name for r in summary.select("check_name").distinct().collect()}
-    assert {"not_null", "unique_key", "foreign_key"} <= checks
-    assert any(c.startswith("type:") for c in checks)
+    assert summary.columns == ["check_name", "table_name", "column_name", "findings"]
+    rows = summary.collect()
+    missing = jobs.not_null_audit(spark, sf001).where("null_count > 0").count()
+    assert {r.check_name for r in rows} == {"unique", "foreign_key", "type"} | ({"not_null"} if missing else set())
+    assert len({r[:3] for r in rows}) == len(rows) and all(r.findings > 0 for r in rows)
+    orphans = {(r.child_table, r.child_column): 0 for r in jobs.foreign_key_audit(spark, sf001).collect()}
+    for r in jobs.foreign_key_audit(spark, sf001).collect():
+        orphans[r.child_table, r.child_column] += r.orphan_rows
+    assert {r[1:3]: r.findings for r in rows if r.check_name == "foreign_key"} == orphans
