@@ -37,13 +37,3 @@ def components(links: DataFrame) -> DataFrame:
         labels = taken.select(F.col("a").alias("node"), "label")
         if taken.where("label <> old").isEmpty():
             return labels.select("node", F.col("label").alias("component"))
-
-
-def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``groups`` (``node``, ``component``) after further ``links`` between nodes, old or new; only the linked groups are gone through."""
-    of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
-    between = links.join(of("a"), "a", "left").join(of("b"), "b", "left").select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b"))
-    joined = components(gathered(between)).select(F.col("node").alias("old"), F.col("component").alias("new"))
-    moved = groups.join(joined, F.col("component") == F.col("old"), "left").select("node", F.coalesce("new", "component").alias("component"))
-    fresh = joined.join(groups, F.col("old") == F.col("node"), "left_anti").select("old", "new")
-    return gathered(moved.union(fresh))

@@ -7,11 +7,10 @@ equal to their weighted Jaccard similarity.  Documents that agree in a whole ban
 of samples are candidates, and their exact similarity decides.
 
 Exact copies (equal words) are set aside first, so a text copied a million times
-is compared once.  Documents in a bucket are compared with one of them, the
-bucket's centre, and in small buckets with each other.  Buckets of one group of
-copies mostly share a few centres, so that a document is not compared anew for
-every band.  Buckets that still hold several groups are gone through again with
-new centres until no link is found.
+is compared once.  In the first bands, the documents of a bucket are compared with
+one of them, which joins most of a large group of copies.  From then on whole
+groups are compared: a bucket that holds several groups lets some members of each
+meet members of the others, until no further link is found.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import components, gathered, merged
+from ledgerlens.llm.components import components, gathered
 from ledgerlens.llm.sieve import passes, sieve
 from ledgerlens.llm.words import chunks, ngram_hashes, word_hasher
 from ledgerlens.warehouse import output_dir, shared_dir
@@ -33,11 +32,11 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, ROWS = 16, 4
 #: Words are counted in so many bins, so that the table of their weights has a fixed size.
 WORD_BINS = 1 << 16
-#: Buckets up to this size are compared pair by pair.
-SMALL_BUCKET = 6
-#: So many different orders of the documents decide which one is a bucket's centre.
-CENTRE_ORDERS = 4
-#: Members of a bucket's largest group that its other groups are compared with at a time.
+#: Bands whose buckets are compared with their centres first.
+FIRST_BANDS = 4
+#: In a bucket with up to so many groups each group meets each other; in one with more, each meets the largest.
+FEW_GROUPS = 6
+#: Members of a group that another group of the same bucket is compared with at a time.
 MET_MEMBERS = 4
 
 
@@ -182,17 +181,60 @@ def similarity(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> float:
 
 
 def _verified(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose similarity reaches the threshold."""
+    """``a_group`` and ``b_group``, as ``a`` and ``b``, of the pairs of documents whose similarity reaches the threshold."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [batch.column(c).to_pylist() for c in ("sa", "wa", "sb", "wb")]
             like = [similarity((sa, wa), (sb, wb)) >= SIMILARITY for sa, wa, sb, wb in zip(*columns, strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(like, pa.bool_()))
+            yield batch.select(["a_group", "b_group"]).filter(pa.array(like, pa.bool_()))
 
+    # Only shingles of documents in the pairs are worth a shuffle.
     one = shingles.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"), F.col("weights").alias("wa"))
     two = shingles.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"), F.col("weights").alias("wb"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "sa", "wa", "sb", "wb").mapInArrow(run, "a long, b long")
+    two = two.join(pairs.select("b"), "b", "left_semi")
+    return pairs.join(one, "a").join(two, "b").select("a_group", "b_group", "sa", "wa", "sb", "wb").mapInArrow(run, "a long, b long")
+
+
+def _first_pairs(texts: DataFrame, folder: str) -> DataFrame:
+    """Documents with the centres of their buckets in the first bands; each is its own group so far."""
+    bucketed = texts.select("doc_id", F.explode(F.slice("bands", 1, FIRST_BANDS)).alias("bucket"))
+    centres = bucketed.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("doc_id", F.xxhash64("doc_id")).alias("centre"))
+    centres.where("n > 1").select("bucket", "centre").write.parquet(folder)
+    centres = texts.sparkSession.read.parquet(folder)
+    met = bucketed.join(centres, "bucket").where("doc_id <> centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
+    return met.select("a", "b", F.col("a").alias("a_group"), F.col("b").alias("b_group"))
+
+
+def _groups_by_bucket(texts: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
+    """``bucket``, ``group``, its ``size`` there and ``some`` of its members, for buckets of any band that hold several groups."""
+    placed = texts.join(groups, F.col("doc_id") == F.col("node"), "left")
+    placed = placed.select("doc_id", F.coalesce("component", "doc_id").alias("group"), F.explode("bands").alias("bucket"))
+    mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    mixed.select("bucket").write.parquet(folder)
+    some = F.array(*(F.min_by("doc_id", F.xxhash64("doc_id", "bucket", F.lit(i))) for i in range(MET_MEMBERS)))
+    return placed.join(texts.sparkSession.read.parquet(folder), "bucket").groupBy("bucket", "group").agg(F.count("*").alias("size"), some.alias("some"))
+
+
+def _relabelled(parts: DataFrame, joined: DataFrame, turn: int) -> DataFrame:
+    """``parts`` after their groups were ``joined`` to larger ones, each with members drawn anew."""
+    parts = parts.join(joined, F.col("group") == F.col("node"), "left").withColumn("into", F.coalesce("component", "group"))
+    some = F.array(*(F.min_by(F.col("some")[i], F.xxhash64("group", "bucket", F.lit(turn * MET_MEMBERS + i))) for i in range(MET_MEMBERS)))
+    return parts.groupBy("bucket", F.col("into").alias("group")).agg(F.sum("size").alias("size"), some.alias("some"))
+
+
+def _group_pairs(parts: DataFrame) -> DataFrame:
+    """Pairs of documents from different groups of a bucket."""
+    largest = parts.groupBy("bucket").agg(F.count("*").alias("groups"), F.max(F.struct("size", "group", "some")).alias("other")).where("groups > 1")
+    beside = parts.join(largest, "bucket")
+    few = beside.where(F.col("groups") <= FEW_GROUPS)
+    mates = few.groupBy("bucket").agg(F.collect_list(F.struct("size", "group", "some")).alias("others"))
+    few = few.join(mates, "bucket").select("group", "some", F.explode("others").alias("other")).where(F.col("group") < F.col("other.group"))
+    many = beside.where((F.col("groups") > FEW_GROUPS) & (F.col("group") != F.col("other.group"))).select("group", "some", "other")
+    member = lambda some, group, i: F.struct(F.col(some)[i].alias("id"), F.col(group).alias("group"))
+    ends = F.array(*(F.sort_array(F.array(member("some", "group", i), member("other.some", "other.group", i))) for i in range(MET_MEMBERS)))
+    met = few.union(many).select(F.explode(ends).alias("ends")).select(*(F.col("ends")[i][c].alias(n) for i, c, n in ((0, "id", "a"), (1, "id", "b"), (0, "group", "a_group"), (1, "group", "b_group"))))
+    return met.dropDuplicates(["a", "b"])
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -204,52 +246,43 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     shared_dir(spark)
     out = output_dir(spark, "near_duplicates")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     weights = word_weights(docs)
-    signatures(docs, weights).write.parquet(f"{out}/signatures")
-    every = spark.read.parquet(f"{out}/signatures")
+    every = stored(signatures(docs, weights), "signatures")
     comparable = F.col("key").isNotNull() & F.col("doc_id").isNotNull()
     signed = every.where(comparable)
-    signed.groupBy("key").agg(F.min("doc_id").alias("doc_id")).write.parquet(f"{out}/texts")
-    texts = spark.read.parquet(f"{out}/texts")
-
-    # Rows of one bucket: a document of each distinct text whose samples agree in that band.
-    bucketed = signed.join(texts, ["key", "doc_id"]).select("doc_id", F.explode("bands").alias("bucket"))
-    drawn = F.xxhash64("doc_id", F.pmod("bucket", F.lit(CENTRE_ORDERS)))
-    crowded = bucketed.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("doc_id", drawn).alias("centre")).where("n > 1")
-    crowded.write.parquet(f"{out}/buckets")
-    crowded = spark.read.parquet(f"{out}/buckets")
-    bucketed.join(crowded, "bucket").write.parquet(f"{out}/members")
-    members = spark.read.parquet(f"{out}/members")
-    _shingle_table(docs, members, weights).write.parquet(f"{out}/shingles")
-    shingles = spark.read.parquet(f"{out}/shingles")
-
-    small = members.where(F.col("n") <= SMALL_BUCKET)
-    mates = small.groupBy("bucket").agg(F.sort_array(F.collect_set("doc_id")).alias("ids")).select(F.explode("ids").alias("a"), "ids")
-    mates = mates.select("a", F.explode("ids").alias("b")).where("a < b")
-    starred = members.where((F.col("n") > SMALL_BUCKET) & (F.col("doc_id") != F.col("centre")))
-    pairs = mates.union(starred.select(F.least("doc_id", "centre"), F.greatest("doc_id", "centre"))).distinct()
-    large = gathered(members.where(F.col("n") > SMALL_BUCKET).select("bucket", "doc_id"))
-    groups, turn = None, 0
+    keys = stored(signed.groupBy("key").agg(F.min("doc_id").alias("doc_id")), "keys")
+    texts = stored(signed.join(keys, ["key", "doc_id"]).select("doc_id", "bands"), "texts")
+
+    pairs = stored(_first_pairs(texts, f"{out}/centres"), "first_pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    groups = stored(components(gathered(_verified(pairs, stored(_shingle_table(docs, ids, weights), "first_shingles")))), "groups")
+    parts = stored(_groups_by_bucket(texts, groups, f"{out}/mixed_buckets"), "parts")
+    shingles = stored(_shingle_table(docs, parts.select(F.explode("some").alias("doc_id")), weights), "shingles")
+
+    # Links between groups as they were at first; each turn adds some, until one finds none.
+    links, joined, turn = None, None, 0
     while True:
-        links = gathered(_verified(pairs, shingles))
-        if links.isEmpty():
+        pairs = _group_pairs(parts if joined is None else _relabelled(parts, joined, turn))
+        if turn:
+            pairs = pairs.join(spark.read.parquet(*(f"{out}/pairs/{t}" for t in range(turn))).select("a", "b"), ["a", "b"], "left_anti")
+        found = gathered(_verified(stored(pairs, f"pairs/{turn}"), shingles))
+        if found.isEmpty():
             break
-        groups = components(links) if groups is None else merged(groups, links)
-        # Large buckets with several groups: one document of each group meets some of the bucket's largest group.
-        turn += 1
-        placed = large.join(groups, F.col("doc_id") == F.col("node"), "left")
-        placed = placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
-        some = F.array(*(F.min_by("doc_id", F.xxhash64("doc_id", "bucket", F.lit(turn * MET_MEMBERS + i))) for i in range(MET_MEMBERS)))
-        parts = placed.groupBy("bucket", "group").agg(F.count("*").alias("size"), some.alias("some")).checkpoint()
-        main = parts.groupBy("bucket").agg(F.max(F.struct("size", "group", "some")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-        met = parts.join(main, "bucket").where(F.col("group") != F.col("main.group")).select(F.col("some")[0].alias("one"), F.explode("main.some").alias("two"))
-        pairs = met.select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")).distinct()
-    classes = texts.select("key", F.col("doc_id").alias("first_id"))
-    if groups is not None:
-        classes = classes.join(groups, F.col("first_id") == F.col("node"), "left").select("key", F.coalesce("component", "first_id").alias("first_id"))
-    classes = classes.checkpoint()
-    found = signed.select("doc_id", "key").join(classes, "key").select("doc_id", F.col("first_id").alias("class_id"))
+        links = found if links is None else links.union(found)
+        joined, turn = components(gathered(links)), turn + 1
+    if joined is not None:
+        joined = joined.select(F.col("node").alias("old"), F.col("component").alias("new"))
+        fresh = joined.join(groups.select("node"), F.col("old") == F.col("node"), "left_anti")
+        moved = groups.join(joined, F.col("component") == F.col("old"), "left")
+        groups = moved.select("node", F.coalesce("new", "component").alias("component")).union(fresh)
+    classes = keys.join(groups, F.col("doc_id") == F.col("node"), "left").select("key", F.coalesce("component", "doc_id").alias("class_id"))
+    found = signed.select("doc_id", "key").join(classes.checkpoint(), "key").select("doc_id", "class_id")
     return found.union(every.where(~comparable).select("doc_id", F.col("doc_id").alias("class_id")))
 
 

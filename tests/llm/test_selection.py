@@ -67,6 +67,19 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(found.values()))
 
 
+def test_near_duplicates_that_meet_in_few_bands(spark):
+    texts = {}
+    for i in range(120):  # pairs that barely reach the threshold, and chains of copies
+        words = prose(i, 120).split()
+        texts[3 * i] = " ".join(words)
+        words[20] = words[60] = "changed"
+        texts[3 * i + 1] = " ".join(words)
+        words[100] = words[i % 3 * 40] = "again"
+        texts[3 * i + 2] = " ".join(words)
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(table(spark, [(i, t, "s") for i, t in texts.items()])).collect()}
+    assert found == _brute_classes(texts)
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert near_duplicates.near_duplicate_classes(odd_docs).count() == odd_docs.count()
     assert near_duplicates.drop_near_duplicates(odd_docs).count() == odd_docs.count() - 2
