@@ -37,7 +37,7 @@ FIRST_BANDS = 4
 #: In a bucket with up to so many groups each group meets each other; in one with more, each meets the largest.
 FEW_GROUPS = 6
 #: Members of a group that another group of the same bucket is compared with at a time.
-MET_MEMBERS = 4
+MET_MEMBERS = 12
 
 
 def word_weights(docs: DataFrame) -> np.ndarray:
@@ -265,18 +265,21 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     parts = stored(_groups_by_bucket(texts, groups, f"{out}/mixed_buckets"), "parts")
     shingles = stored(_shingle_table(docs, parts.select(F.explode("some").alias("doc_id")), weights), "shingles")
 
-    # Links between groups as they were at first; each turn adds some, until one finds none.
-    links, joined, turn = None, None, 0
+    # Each turn joins groups; only buckets that hold one of the joined groups are gone through again.
+    links, turn = None, 0
     while True:
-        pairs = _group_pairs(parts if joined is None else _relabelled(parts, joined, turn))
+        pairs = _group_pairs(parts)
         if turn:
             pairs = pairs.join(spark.read.parquet(*(f"{out}/pairs/{t}" for t in range(turn))).select("a", "b"), ["a", "b"], "left_anti")
         found = gathered(_verified(stored(pairs, f"pairs/{turn}"), shingles))
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        joined, turn = components(gathered(links)), turn + 1
-    if joined is not None:
+        links, turn = found if links is None else links.union(found), turn + 1
+        joined = stored(components(found), f"joined/{turn}")
+        changed = parts.join(joined, F.col("group") == F.col("node"), "left_semi").select("bucket").distinct()
+        parts = stored(_relabelled(parts.join(changed, "bucket", "left_semi"), joined, turn), f"parts_again/{turn}")
+    if links is not None:
+        joined = components(gathered(links))
         joined = joined.select(F.col("node").alias("old"), F.col("component").alias("new"))
         fresh = joined.join(groups.select("node"), F.col("old") == F.col("node"), "left_anti")
         moved = groups.join(joined, F.col("component") == F.col("old"), "left")

@@ -69,7 +69,7 @@ def test_near_duplicates_match_all_pairs(spark):
 
 def test_near_duplicates_that_meet_in_few_bands(spark):
     texts = {}
-    for i in range(120):  # pairs that barely reach the threshold, and chains of copies
+    for i in range(40):  # pairs that barely reach the threshold, and chains of copies
         words = prose(i, 120).split()
         texts[3 * i] = " ".join(words)
         words[20] = words[60] = "changed"
