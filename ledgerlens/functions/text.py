@@ -16,8 +16,10 @@ def tokens(text: Column) -> Column:
 
     Splitting on separator runs (and dropping the empty strings at the ends)
     gives the same tokens as extracting every token match, at a third of the cost.
+    Letters are lower-cased after the split, as a lower-case form can hold a mark
+    that would part the word.
     """
-    parts = F.array_remove(F.split(F.lower(text), SEPARATOR_PATTERN), "")
+    parts = F.transform(F.array_remove(F.split(text, SEPARATOR_PATTERN), ""), F.lower)
     return F.coalesce(parts, F.array().cast("array<string>"))
 
 

@@ -146,6 +146,7 @@ FACT_DATES: dict[str, str] = {
     "fact_transaction": "transaction_date_key",
     "fact_credit_card": "snapshot_date_key",
     "fact_csr_interaction": "interaction_date_key",
+    "fact_credit_score": "score_date",
 }
 
 GRAINS = ("day", "week", "month", "quarter", "year", "fiscal_year", "fiscal_quarter")
@@ -242,7 +243,9 @@ def parse_measure(spec: str, fact: str | None = None) -> Measure:
 
 
 def _grain(fact: str, grain: str, fiscal_start_month: int) -> Column:
-    date = key_to_date(F.col(f"{fact}.{FACT_DATES[fact]}"))
+    date = F.col(f"{fact}.{FACT_DATES[fact]}")
+    if FACT_DATES[fact].endswith("_key"):
+        date = key_to_date(date)
     return {
         "day": date,
         "week": F.date_sub(date, (F.dayofweek(date) + 5) % 7),

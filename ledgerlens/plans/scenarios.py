@@ -265,7 +265,7 @@ def fraud_candidates(wh: Warehouse, min_flags: int = 2) -> DataFrame:
         F.count(F.lit(1)).alias("total_count"),
         F.count_if(flagged).alias("flagged_count"),
         F.sum(F.when(flagged, F.col("transaction_amount"))).alias("_flag_sum"),
-        F.max(F.when(flagged, F.col("transaction_date_key"))).alias("_last_key"),
+        F.max(F.when(flagged, key_to_date(F.col("transaction_date_key")))).alias("last_flagged_date"),
     )
     return per.where(F.col("flagged_count") >= min_flags).select(
         "customer_key",
@@ -273,7 +273,7 @@ def fraud_candidates(wh: Warehouse, min_flags: int = 2) -> DataFrame:
         "flagged_count",
         divide_half_up(F.col("flagged_count"), F.col("total_count"), 4).alias("flagged_share"),
         F.col("_flag_sum").cast("decimal(38,2)").alias("flagged_amount"),
-        key_to_date(F.col("_last_key")).alias("last_flagged_date"),
+        "last_flagged_date",
     )
 
 
@@ -356,8 +356,8 @@ def customer_lifetime_value(wh: Warehouse, margin: str = "0.01") -> DataFrame:
     ).dropDuplicates(["transaction_key"])
     per = txn.groupBy("customer_key").agg(
         F.coalesce(F.sum("transaction_amount"), F.lit(0)).cast("decimal(38,2)").alias("total_amount"),
-        F.min("transaction_date_key").alias("_first"),
-        F.max("transaction_date_key").alias("_last"),
+        F.min(key_to_date(F.col("transaction_date_key"))).alias("first_date"),
+        F.max(key_to_date(F.col("transaction_date_key"))).alias("last_date"),
         F.count_distinct((F.col("transaction_date_key") / 100).cast("bigint")).alias("active_months"),
     )
     value = F.round(F.col("total_amount") * F.lit(margin).cast("decimal(10,4)"), 2).cast("decimal(38,2)")
@@ -365,8 +365,8 @@ def customer_lifetime_value(wh: Warehouse, margin: str = "0.01") -> DataFrame:
         "customer_key",
         "total_amount",
         "lifetime_value",
-        key_to_date(F.col("_first")).alias("first_date"),
-        key_to_date(F.col("_last")).alias("last_date"),
+        "first_date",
+        "last_date",
         "active_months",
         divide_half_up(F.col("lifetime_value"), F.col("active_months"), 2).alias("value_per_active_month"),
     )

@@ -96,11 +96,16 @@ def csv_load_columns(
 
 
 def read_delivered(spark: SparkSession, source_base: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """One delivered table (``<source_base>/<table>.<fmt>``) read with its declared schema."""
+    """One delivered table (``<source_base>/<table>.<fmt>``) read with its declared schema.
+
+    A declared column that the files lack is an error, not a column of NULLs.
+    """
     schema = schemas.schema(table)
     path = f"{source_base.rstrip('/')}/{table}.{fmt}"
     if fmt == "csv":
         return csv_load(spark, path, schema)
+    if missing := set(schema.names) - set(spark.read.format(fmt).load(path).columns):
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
     return spark.read.schema(schema).format(fmt).load(path)
 
 
