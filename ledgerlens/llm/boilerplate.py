@@ -49,6 +49,9 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str =
     placed = named.select("doc_id", "version", F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
     hits = placed.select("doc_id", "version", "place", _line_hash(F.col("line")).alias("line")).join(lines, "line")
     drop = hits.groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of")).agg(F.collect_set("place").alias("places"))
+    # Stored, its size is known before the join, so that a small table spares the texts a shuffle.
+    drop.write.parquet(f"{out}/places")
+    drop = spark.read.parquet(f"{out}/places")
     joined = named.join(drop, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")), "left")
     kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("places", i))
     return joined.select(
