@@ -10,7 +10,10 @@ Exact copies (equal words) are set aside first, so a text copied a million times
 is compared once.  In the first bands, the documents of a bucket are compared with
 one of them, which joins most of a large group of copies.  From then on whole
 groups are compared: a bucket that holds several groups lets some members of each
-meet members of the others, until no further link is found.
+meet members of the others, until no further link is found.  That joins most
+groups cheaply.  What is still apart then is compared exactly: all documents that
+share a bucket with another group are joined on the shingles that the fewest
+groups share, of which near copies have at least one in common.
 """
 
 from __future__ import annotations
@@ -38,6 +41,10 @@ FIRST_BANDS = 4
 FEW_GROUPS = 6
 #: Members of a group that another group of the same bucket is compared with at a time.
 MET_MEMBERS = 12
+#: Shingles are counted in so many bins to find those that few groups share.
+SHINGLE_BINS = 1 << 20
+#: The least similarity, with room for rounding, by which pairs are left out unseen.
+LEAST = SIMILARITY * (1 - 1e-5)
 
 
 def word_weights(docs: DataFrame) -> np.ndarray:
@@ -237,6 +244,79 @@ def _group_pairs(parts: DataFrame) -> DataFrame:
     return met.dropDuplicates(["a", "b"])
 
 
+def _still_apart(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """``doc_id`` and ``group`` of the documents that share a bucket of any band with another group."""
+    placed = texts.join(groups, F.col("doc_id") == F.col("node"), "left")
+    placed = placed.select("doc_id", F.coalesce("component", "doc_id").alias("group"), F.explode("bands").alias("bucket"))
+    mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    return placed.join(mixed.select("bucket"), "bucket", "left_semi").select("doc_id", "group").distinct()
+
+
+def _crossings(apart: DataFrame) -> np.ndarray:
+    """For each bin of shingles, how many pairs of documents from different groups share one; 0 if none does."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.frombuffer(s, "<u4") for s in batch.column("shingles").to_pylist()]
+            if sets:
+                groups = np.repeat(batch.column("group").to_numpy(), [len(s) for s in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).astype(np.int64)), pa.array(groups)], ["shingle", "group"])
+
+    shared = apart.select("group", "shingles").mapInArrow(run, "shingle long, group long").groupBy("shingle", "group").agg(F.count("*").cast("double").alias("n"))
+    pairs = shared.groupBy("shingle").agg((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("pairs"))
+    found = pairs.where("pairs > 0").groupBy((F.col("shingle") % SHINGLE_BINS).alias("bin")).agg(F.sum("pairs").alias("pairs")).toArrow()
+    crossings = np.zeros(SHINGLE_BINS)
+    crossings[found.column("bin").to_numpy()] = found.column("pairs").to_numpy()
+    return crossings
+
+
+def telling_shingles(shingles: np.ndarray, weights: np.ndarray, crossings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of a document of which each near copy in another group has at least one among its own.
+
+    All documents order their shingles alike.  Copies share more than the last
+    ones together weigh, so they share one of those before.  With each shingle
+    comes how many there are from it on, and their weight.
+    """
+    cost = crossings[shingles % SHINGLE_BINS]
+    order = np.lexsort((shingles, cost))
+    left, heavy = np.arange(len(order), 0, -1), np.cumsum(weights[order][::-1], dtype=np.float64)[::-1]
+    told = ((left >= LEAST * left[:1]) | (heavy >= LEAST * heavy[:1])) & (cost[order] > 0)
+    return shingles[order[told]], left[told], heavy[told]
+
+
+def _exact_pairs(apart: DataFrame, folder: str) -> DataFrame:
+    """All pairs of documents from different groups that can be near copies."""
+    crossings = _crossings(apart)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = [np.frombuffer(s, "<u4") for s in batch.column("shingles").to_pylist()]
+            weights = [np.frombuffer(w, "<f4") for w in batch.column("weights").to_pylist()]
+            if shingles:
+                told = [telling_shingles(s, w, crossings) for s, w in zip(shingles, weights, strict=True)]
+                of = pa.array(np.repeat(np.arange(len(told)), [len(t) for t, _, _ in told]))
+                size, weight = pa.array([len(s) for s in shingles], pa.int64()), pa.array([w.sum(dtype=np.float64) for w in weights], pa.float64())
+                columns = [np.concatenate(c).astype(k) for c, k in zip(zip(*told, strict=True), (np.int64, np.int64, np.float64), strict=True)]
+                columns += [c.take(of) for c in (batch.column("doc_id"), batch.column("group"), size, weight)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["shingle", "left", "heavy", "doc_id", "group", "size", "weight"])
+
+    apart.mapInArrow(run, "shingle long, left long, heavy double, doc_id long, group long, size long, weight double").write.parquet(folder)
+    told = apart.sparkSession.read.parquet(folder)
+    # From the first shingle that two copies share, both have at least their common part left.
+    enough = lambda rest, whole: F.least(f"a.{rest}", f"b.{rest}") >= F.lit(LEAST / (1 + LEAST)) * (F.col(f"a.{whole}") + F.col(f"b.{whole}"))
+    same = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") < F.col("b.group"))
+    met = told.alias("a").join(told.alias("b"), same & (enough("left", "size") | enough("heavy", "weight")))
+    return met.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), F.col("a.group").alias("a_group"), F.col("b.group").alias("b_group")).distinct()
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after the ``links`` between them; a document without a group is its own."""
+    joined = components(links).select(F.col("node").alias("old"), F.col("component").alias("new"))
+    fresh = joined.join(groups.select("node"), F.col("old") == F.col("node"), "left_anti")
+    moved = groups.join(joined, F.col("component") == F.col("old"), "left")
+    return moved.select("node", F.coalesce("new", "component").alias("component")).union(fresh)
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id among the documents that are its near copies, or copies of those.
 
@@ -279,11 +359,13 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         changed = parts.join(joined, F.col("group") == F.col("node"), "left_semi").select("bucket").distinct()
         parts = stored(_relabelled(parts.join(changed, "bucket", "left_semi"), joined, turn), f"parts_again/{turn}")
     if links is not None:
-        joined = components(gathered(links))
-        joined = joined.select(F.col("node").alias("old"), F.col("component").alias("new"))
-        fresh = joined.join(groups.select("node"), F.col("old") == F.col("node"), "left_anti")
-        moved = groups.join(joined, F.col("component") == F.col("old"), "left")
-        groups = moved.select("node", F.coalesce("new", "component").alias("component")).union(fresh)
+        groups = stored(_merged(groups, gathered(links)), "groups_again")
+
+    apart = stored(_still_apart(texts, groups), "apart")
+    apart = stored(_shingle_table(docs, apart, weights).join(apart, "doc_id"), "apart_shingles")
+    found = gathered(_verified(stored(_exact_pairs(apart, f"{out}/telling"), "exact_pairs"), apart))
+    if not found.isEmpty():
+        groups = _merged(groups, found)
     classes = keys.join(groups, F.col("doc_id") == F.col("node"), "left").select("key", F.coalesce("component", "doc_id").alias("class_id"))
     found = signed.select("doc_id", "key").join(classes.checkpoint(), "key").select("doc_id", "class_id")
     return found.union(every.where(~comparable).select("doc_id", F.col("doc_id").alias("class_id")))

@@ -80,6 +80,46 @@ def test_near_duplicates_that_meet_in_few_bands(spark):
     assert found == _brute_classes(texts)
 
 
+def _all_pairs_classes(texts):
+    """As ``_brute_classes``, for thousands of texts: shingles in many of them are counted by a matrix product."""
+    where = defaultdict(list)
+    for i, t in enumerate(texts):
+        words = t.split()
+        for shingle in {tuple(words[k : k + 5]) for k in range(len(words) - 4)}:
+            where[shingle].append(i)
+    sizes = np.zeros(len(texts))
+    common = np.zeros((len(texts), len(texts)), np.float32)
+    often = [at for at in where.values() if len(at) > 50]
+    held = np.zeros((len(texts), len(often)), np.float32)
+    for k, at in enumerate(often):
+        held[at, k] = 1
+    for at in where.values():
+        sizes[at] += 1
+        if len(at) <= 50:
+            common[np.ix_(at, at)] += 1
+    common += held @ held.T
+    label = np.arange(len(texts))
+    links = np.argwhere(common >= 0.8 * (sizes[:, None] + sizes[None, :] - common))
+    while True:
+        low = label.copy()
+        np.minimum.at(low, links[:, 0], label[links[:, 1]])
+        if (low == label).all():
+            return dict(enumerate(label.tolist()))
+        label = low
+
+
+def test_near_duplicates_in_a_family_of_thousands(spark):
+    template, texts = prose(1, 120).split(), []
+    for i in range(2000):  # two near copies of each variant of one template; variants are below the threshold
+        words, start = template.copy(), i % 90
+        words[start : start + 25] = prose(10_000 + i, 25).split()
+        texts.append(" ".join(words))
+        words[(start + 60) % 120] = f"changed{i}"
+        texts.append(" ".join(words))
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(table(spark, [(i, t, "s") for i, t in enumerate(texts)])).collect()}
+    assert found == _all_pairs_classes(texts)
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert near_duplicates.near_duplicate_classes(odd_docs).count() == odd_docs.count()
     assert near_duplicates.drop_near_duplicates(odd_docs).count() == odd_docs.count() - 2
