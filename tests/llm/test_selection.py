@@ -111,15 +111,32 @@ def _all_pairs_classes(texts):
 def test_near_duplicates_in_a_family_of_thousands(spark):
     template, texts = prose(1, 120).split(), []
     for i in range(2000):  # two near copies of each variant of one template; variants are below the threshold
-        words, start = template.copy(), i % 90
-        words[start : start + 25] = prose(10_000 + i, 25).split()
+        words, start = template.copy(), i % 10
+        words[start : start + 12] = prose(10_000 + i, 12).split()
         texts.append(" ".join(words))
-        words[(start + 60) % 120] = f"changed{i}"
+        words[60 + start] = words[90 + start] = f"changed{i}"
         texts.append(" ".join(words))
     found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(table(spark, [(i, t, "s") for i, t in enumerate(texts)])).collect()}
     assert found == _all_pairs_classes(texts)
 
 
+def test_near_duplicates_close_to_one_member_of_a_large_group(spark):
+    template = prose(2, 120).split()
+
+    def variant(*changes):
+        words = template.copy()
+        for place, word in changes:
+            words[place] = word
+        return " ".join(words)
+
+    texts = [variant((10 + i % 100, f"own{i}")) for i in range(1000)]
+    for i in range(0, 1000, 20):  # shares one member's changed word, and is too far from the others
+        place = i % 100
+        texts.append(variant((10 + place, f"own{i}"), (10 + (place + 30) % 100, f"more{i}"), (10 + (place + 60) % 100, f"most{i}")))
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(table(spark, [(i, t, "s") for i, t in enumerate(texts)])).collect()}
+    assert found == _all_pairs_classes(texts)
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert near_duplicates.near_duplicate_classes(odd_docs).count() == odd_docs.count()
     assert near_duplicates.drop_near_duplicates(odd_docs).count() == odd_docs.count() - 2
