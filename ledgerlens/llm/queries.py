@@ -12,6 +12,8 @@ from ledgerlens.warehouse import output_dir
 
 #: File of the tokenizer within the folder that ``TOKENIZER_DIR`` names.
 TOKENIZER = "byte_bpe_50k.json"
+#: Sources that make a line boilerplate.  The documents come from some twenty, and one of them may hold much of the corpus.
+BOILERPLATE_SOURCES = 5
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,4 +74,4 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that many sources repeat."""
-    return boilerplate.remove_boilerplate(_table(spark, folder, "documents"))
+    return boilerplate.remove_boilerplate(_table(spark, folder, "documents"), BOILERPLATE_SOURCES)

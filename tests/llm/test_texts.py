@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tests.llm.conftest import prose, table
 
-from ledgerlens.llm import boilerplate, chat, pages, personal_data, token_store, topk
+from ledgerlens.llm import boilerplate, chat, pages, personal_data, queries, token_store, topk
 
 PAGE = """<html><head><title>T</title><style>p{{}}</style></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav>
 <div class="cookie-notice">We use cookies.</div><article><h1>Head &amp; tail</h1><p>{0}
@@ -74,6 +74,14 @@ def test_lines_of_many_sites_go(spark, odd_docs, no_docs):
     assert boilerplate.remove_boilerplate(no_docs).count() == 0
 
 
+def test_lines_of_many_sources_go_when_one_source_holds_a_third(spark, tmp_path):
+    site = lambda i: "large" if i % 3 == 0 else f"site{i % 20}"
+    rows = [(i, f"{prose(i, 5)}\nshared footer" if i < 12 else prose(i, 5), site(i)) for i in range(120)]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r["text"] for r in queries.texts_without_boilerplate(spark, str(tmp_path)).collect()}
+    assert found == {i: prose(i, 5) for i in range(120)}
+
+
 def test_chats_get_legal_roles(spark):
     # Invented conversations for this test.
     turns = [(1, 1, "user", "hi"), (1, 2, "user", "there"), (1, 3, "assistant", "yes"), (2, 1, "Human", "q"), (2, 2, "gpt", None), (3, 1, None, "x"), (None, 1, "assistant", "y")]
