@@ -1,30 +1,29 @@
 """Find documents that hold passages of a benchmark, edited copies included.
 
 Benchmark items and documents are cut into overlapping passages.  A scan of the
-documents keeps the passages that share a run of four words with an item.  Of
-every few neighbouring runs of an item, the one that is rarest in the corpus is
-its seed; a seed in a document's passage makes a candidate.  Local alignment
-(Smith and Waterman) of the words of both then tells how much of the item the
-passage holds, allowing for changed, missing and added words.
+documents keeps the passages that share a run of four words with an item; each
+such pair is a candidate, as an edited copy may keep any of the item's runs.  If
+the passage has enough of the item's words at all, local alignment (Smith and
+Waterman) of both tells how much of the item it holds, allowing for changed,
+missing and added words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.sieve import passes, sieve
 from ledgerlens.llm.words import chunks, ngram_hashes, word_hasher
 from ledgerlens.warehouse import output_dir, shared_dir
 
-#: Words of a seed.
+#: Words of a run that an item and a passage must share to be compared.
 SEED_WORDS = 4
-#: Of so many neighbouring runs of words, one at least is a seed.
-SEED_EVERY = 3
 #: Words of an item's and of a document's passages; passages begin at every half of that.
 ITEM_WORDS, PASSAGE_WORDS = 96, 256
 #: Share of an item's passage that must be found, in aligned score.
@@ -65,15 +64,6 @@ def passages(texts: DataFrame, key: str, words: int, flags: np.ndarray | None =
     return texts.select(F.col(key).cast("long").alias("id"), "text").mapInArrow(run, "id long, start long, words binary, runs array<long>")
 
 
-def seeds(items: DataFrame, found: DataFrame) -> DataFrame:
-    """``run``, ``item_id``, ``item_start``: the rarest of every ``SEED_EVERY`` neighbouring runs of the items."""
-    often = found.select(F.explode("runs").alias("run")).groupBy("run").agg(F.count("*").alias("n"))
-    placed = items.select("id", "start", F.posexplode("runs").alias("place", "run")).join(often, "run", "left")
-    rank = F.struct(F.coalesce("n", F.lit(0)).alias("n"), F.xxhash64("run").alias("tie"), "run")
-    ahead = Window.partitionBy("id", "start").orderBy("place").rowsBetween(0, SEED_EVERY - 1)
-    return placed.select(F.min(rank).over(ahead)["run"].alias("run"), F.col("id").alias("item_id"), F.col("start").alias("item_start")).distinct()
-
-
 def alignment_scores(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
     """For each pair, the best local alignment's score as a share of the item's own."""
     long, wide = max(map(len, items)), max(map(len, passages))
@@ -105,8 +95,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = CON
     items = spark.read.parquet(f"{out}/items")
     passages(docs, "doc_id", PASSAGE_WORDS, sieve(items.select(F.explode("runs").alias("run")), "run")).write.parquet(f"{out}/passages")
     found = spark.read.parquet(f"{out}/passages")
-    seeds(items, found).write.parquet(f"{out}/seeds")
-    hits = found.select("id", "start", F.explode(F.array_distinct("runs")).alias("run")).join(spark.read.parquet(f"{out}/seeds"), "run")
+    seeds = items.select(F.explode(F.array_distinct("runs")).alias("run"), F.col("id").alias("item_id"), F.col("start").alias("item_start")).distinct()
+    hits = found.select("id", "start", F.explode(F.array_distinct("runs")).alias("run")).join(seeds, "run")
     hits.select("id", "start", "item_id", "item_start").distinct().write.parquet(f"{out}/candidates")
     pairs = spark.read.parquet(f"{out}/candidates").join(found.select("id", "start", "words").distinct(), ["id", "start"])
     both = pairs.join(items.select(F.col("id").alias("item_id"), F.col("start").alias("item_start"), F.col("words").alias("item_words")), ["item_id", "item_start"])
@@ -116,6 +106,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = CON
             for first in range(0, whole.num_rows, 500):
                 batch = whole.slice(first, 500)
                 texts = [[np.frombuffer(x, "<u4") for x in batch.column(c).to_pylist()] for c in ("item_words", "words")]
+                # No alignment scores more than the share of the item's words that the passage has.
+                able = [np.isin(x, y).mean() >= least for x, y in zip(*texts, strict=True)]
+                if not any(able):
+                    continue
+                batch, texts = batch.filter(pa.array(able, pa.bool_())), [list(compress(t, able)) for t in texts]
                 yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("item_id"), pa.array(alignment_scores(*texts))], ["doc_id", "item_id", "score"])
 
     scored = both.select("id", "item_id", "item_words", "words").mapInArrow(run, "doc_id long, item_id long, score double")

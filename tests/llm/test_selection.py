@@ -159,6 +159,17 @@ def test_leaks_are_found_whole_and_edited(spark, odd_rows):
     assert kept.columns == docs.columns and kept.count() == len(rows) - 4
 
 
+def test_leaks_with_every_sixth_word_changed(spark, odd_rows):
+    items = {first: prose(911 + first, 38) for first in range(6)}
+    rows = list(odd_rows)
+    for first, text in items.items():
+        edited = [f"other{i}" if i % 6 == first else w for i, w in enumerate(text.split())]
+        rows.append((1000 + first, f"{prose(first, 100)} {' '.join(edited)} {prose(first + 50, 100)}", "s"))
+    benchmark = spark.createDataFrame([*items.items()], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_contamination(table(spark, rows), benchmark).collect()}
+    assert found == {(1000 + first, first) for first in range(6)}
+
+
 def test_leaks_in_empty_tables(spark, odd_docs, no_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.drop_contaminated(odd_docs, none).count() == odd_docs.count()
