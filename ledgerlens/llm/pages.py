@@ -37,7 +37,7 @@ SURROUNDINGS = (
 CONTENT = "article articlebody body-text content entry main post post-body story".split()
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|title|textarea|iframe)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|textarea|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?][^>]*>|[^<]+|<",
     re.S | re.I,
 )
@@ -61,7 +61,7 @@ def _tokens(html: str) -> Iterator[tuple[str, str, Around]]:
         if tag is None:
             if not token[0].startswith("<") or token[0] == "<":
                 yield "", token[0], around
-            elif token[1] is None or token[1].lower() != "head":
+            else:
                 yield "skipped", "", around
             continue
         tag = tag.lower()

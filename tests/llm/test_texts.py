@@ -30,6 +30,12 @@ def test_main_text_of_pages(spark):
     assert found[52]["text"] == "a < b"
 
 
+def test_main_text_after_an_unclosed_head():
+    page = PAGE.format(prose(1, 60))
+    whole = pages.main_text(page, pages.weights_from({}))
+    assert whole and pages.main_text(page.replace("</head>", ""), pages.weights_from({})) == whole
+
+
 def test_strict_personal_data(spark, odd_rows):
     # Invented addresses and numbers for this test.
     texts = {
