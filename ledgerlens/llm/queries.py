@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import boilerplate, chat, decontamination, mixing, near_duplicates, pages, personal_data, quality, token_store, topk
+from ledgerlens.llm import boilerplate, chat, decontamination, infilling, mixing, near_duplicates, pages, personal_data, quality, token_store, topk
 from ledgerlens.warehouse import output_dir
 
 #: File of the tokenizer within the folder that ``TOKENIZER_DIR`` names.
@@ -75,3 +75,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that many sources repeat."""
     return boilerplate.remove_boilerplate(_table(spark, folder, "documents"), BOILERPLATE_SOURCES)
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in fill-in-the-middle form, with checksums of the new text and of the text restored from it."""
+    made = infilling.fill_in_middle(_table(spark, folder, "documents"))
+    restored = infilling.restore(F.col("output"), F.col("form"))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
