@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import boilerplate, chat, decontamination, infilling, mixing, near_duplicates, pages, personal_data, quality, token_store, topk
+from ledgerlens.llm import alignment, boilerplate, chat, decontamination, infilling, mixing, near_duplicates, pages, personal_data, quality, token_store, topk
 from ledgerlens.warehouse import output_dir
 
 #: File of the tokenizer within the folder that ``TOKENIZER_DIR`` names.
 TOKENIZER = "byte_bpe_50k.json"
+#: File of the tokenizer that it is aligned with.
+OTHER_TOKENIZER = "piece_bpe_32k.model"
 #: Sources that make a line boilerplate.  The documents come from some twenty, and one of them may hold much of the corpus.
 BOILERPLATE_SOURCES = 5
 
@@ -83,3 +85,15 @@ def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
     restored = infilling.restore(F.col("output"), F.col("form"))
     digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")]
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, with a checksum of the aligned groups."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (TOKENIZER, OTHER_TOKENIZER)]
+    aligned = alignment.align_texts(_table(spark, folder, "documents"), *paths)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    out = output_dir(spark, "token_alignment")
+    aligned.withColumn("groups_sha256", digest).drop("groups").write.option("compression", "zstd").parquet(f"{out}/aligned")
+    aligned = spark.read.parquet(f"{out}/aligned")
+    scored = alignment.score_links(aligned, alignment.count_pairs(aligned))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
