@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import alignment, boilerplate, chat, decontamination, infilling, mixing, near_duplicates, pages, personal_data, quality, token_store, topk
+from ledgerlens.llm import alignment, boilerplate, chat, decontamination, infilling, language_model, mixing, near_duplicates, pages, personal_data, quality, token_store, topk
 from ledgerlens.warehouse import output_dir
 
 #: File of the tokenizer within the folder that ``TOKENIZER_DIR`` names.
@@ -97,3 +97,10 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     aligned = spark.read.parquet(f"{out}/aligned")
     scored = alignment.score_links(aligned, alignment.count_pairs(aligned))
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability by a model of six sevenths of the documents."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    scored = language_model.score_documents(_table(spark, folder, "documents"), ~held_out, output_dir(spark, "language_model"))
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
