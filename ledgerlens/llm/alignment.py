@@ -30,7 +30,17 @@ BLOCK_DOCS = 4096
 BLOCK_CHARS = 4_000_000
 DENSE_BYTES = BLOCK_DOCS // 8
 
-_CUT = re.compile(r"(?<=[^\s\x1c-\x1f\x85▁])(?=[ \n][^\s\x1c-\x1f\x85▁])")
+_WHITE = r"\s\x1c-\x1f\x85▁"
+_CUT = re.compile(rf"(?<=[^{_WHITE}])(?=[ \n][^{_WHITE}])")
+_ODD = re.compile("[\0\t\r\f\v\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000▁]")
+
+
+def pieces_of(text: str) -> list[str]:
+    """``text`` after a space, cut before single spaces and line breaks between other characters."""
+    text = " " + text
+    if _ODD.search(text) or any(x in text for x in ("  ", "\n\n", " \n", "\n ")) or text[-1] in " \n":
+        return _CUT.split(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")[1:]
 
 
 def _byte_table(tokenizer) -> list[bytes]:
@@ -48,9 +58,8 @@ def _byte_table(tokenizer) -> list[bytes]:
 class Aligner:
     """Aligns pieces of text and remembers them.
 
-    Per piece: the numbers of tokens, groups and links, the linked pairs
-    (``a << 32 | b``) and the groups as text; ``ok`` tells whether both tokenizers
-    keep all its bytes.
+    Per piece: the numbers of tokens, groups and links, whether both tokenizers keep
+    all its bytes, the linked pairs and the groups as text.
     """
 
     def __init__(self, byte_path: str, piece_path: str):
@@ -63,75 +72,101 @@ class Aligner:
         names = [self._b.id_to_piece(i) for i in range(self._b.vocab_size())]
         if any("▁" in x.lstrip("▁") or "\n" in x for x in names):
             raise ValueError(f"{piece_path} has pieces that cross words or lines")
-        self._a_bytes = _byte_table(self._a)
-        self._b_bytes = [bytes([int(x[3:5], 16)]) if self._b.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(names)]
-        self._a_sizes = np.array([len(x) for x in self._a_bytes])
-        self._b_sizes = np.array([len(x) for x in self._b_bytes])
-        self._restart()
-
-    def _restart(self) -> None:
-        self._codes = WordCodes()
-        self.groups: list[str] = []
-        self.counts = np.zeros((1024, 5), np.int64)  # tokens of each kind, groups, links, ok
-        self.pairs, self.first = np.zeros(1024, np.int64), np.zeros(1024, np.int64)
+        self._bytes = _byte_table(self._a), [bytes([int(x[3:5], 16)]) if self._b.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(names)]
+        self._sizes = [np.array([len(x) for x in table]) for table in self._bytes]
+        self._texts = [[f"{i}{end}" for i in range(max(map(len, self._bytes)))] for end in ",|;\n"]
+        self.restart()
+
+    def restart(self) -> None:
+        """Forget all pieces."""
+        self._codes, self._pair_codes = WordCodes(), WordCodes()
+        self._groups: list[str] = []
+        self._counts = np.zeros((1024, 5), np.int64)  # tokens of each kind, groups, links, whether all is kept
+        self._pairs, self._first = np.zeros(1024, np.int32), np.zeros(1024, np.int64)
         self._used = 0
 
+    @property
+    def full(self) -> bool:
+        return len(self._codes) > TABLE_WORDS or self._used > 16 * TABLE_WORDS
+
+    def pair_names(self) -> np.ndarray:
+        """The pairs of ids (``a << 32 | b``) by their codes."""
+        return np.fromiter(self._pair_codes, np.int64, len(self._pair_codes))
+
+    def _encode(self, texts: list[str]) -> list[tuple[list[int], list[int]] | None]:
+        """Both tokenizers' ids of each text, which begins with a space; None if one of them changes its bytes."""
+        found = zip([x.ids for x in self._a.encode_batch_fast(texts, add_special_tokens=False)], self._b.encode([x[1:] for x in texts], num_threads=1), strict=True)
+        return [ids if all(b"".join(map(t.__getitem__, x)) == text.encode() for t, x in zip(self._bytes, ids, strict=True)) else None for text, ids in zip(texts, found, strict=True)]
+
     def _learn(self, pieces: list[str]) -> None:
-        # A piece begins with a space, which the second tokenizer adds itself, or with a line break, before which its space must go again.
-        a_all = self._a.encode_batch_fast(pieces, add_special_tokens=False)
-        b_all = self._b.encode([x[1:] if x[0] == " " else x for x in pieces], num_threads=1)
-        known = len(self.groups)
+        """Align new pieces, many in a row, as they do not touch each other's tokens.
+
+        A row begins with a full stop, since the second tokenizer adds a space before each text, and ends after white space.
+        """
+        rows = [[" ."]]
+        for piece in pieces:
+            rows[-1].append(piece)
+            if len(rows[-1]) > 200 or piece[-1].isspace() or piece[-1] in "▁\x85":
+                rows.append([" ."])
+        texts = ["".join(row) for row in rows]
+        found, kept = [], []
+        for row, ids in zip(rows, self._encode(texts), strict=True):
+            if ids is None:  # find the pieces at fault
+                alone = self._encode([" ." + piece for piece in row[1:]])
+                found += [(x or self._encode([" ."])[0], [" .", piece] if x else [" ."]) for x, piece in zip(alone, row[1:], strict=True)]
+                kept += [x is not None for x in alone]
+            else:
+                found.append((ids, row))
+                kept += [True] * (len(row) - 1)
+        a, b = (np.array([i for ids, _ in found for i in ids[k]], np.int64) for k in (0, 1))
+        a_ends, b_ends = np.cumsum(self._sizes[0][a]), np.cumsum(self._sizes[1][b])
+        piece_ends = np.cumsum([len(x.encode()) for _, row in found for x in row])
+        is_piece = np.array([i > 0 for _, row in found for i in range(len(row))])
+        ends = np.union1d(a_ends, b_ends)  # each stretch between two ends lies in one token of each kind
+        shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        of = [np.searchsorted(piece_ends, x) for x in (a_ends, b_ends, shared, ends)]
         counts = np.zeros((len(pieces), 5), np.int64)
-        links = []
-        for i, (piece, a_found, b_ids) in enumerate(zip(pieces, a_all, b_all, strict=True)):
-            a_ids, raw = a_found.ids, piece.encode("utf-8", "surrogatepass")
-            if piece[0] != " ":
-                b_ids = b_ids[1:]
-            if b"".join([self._a_bytes[x] for x in a_ids]) != raw or b"".join([self._b_bytes[x] for x in b_ids]) != raw:
-                self.groups.append("")
-                links.append(np.zeros(0, np.int64))
-                continue
-            a, b = np.array(a_ids, np.int64), np.array(b_ids, np.int64)
-            a_ends, b_ends = np.cumsum(self._a_sizes[a]), np.cumsum(self._b_sizes[b])
-            ends = np.union1d(a_ends, b_ends)  # each stretch between two ends lies in one token of each kind
-            links.append(a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)])
-            shared = np.intersect1d(a_ends, b_ends)
-            a_cuts, b_cuts = (np.searchsorted(x, shared, side="right").tolist() for x in (a_ends, b_ends))
-            texts, x, y = [], 0, 0
-            for to_x, to_y in zip(a_cuts, b_cuts, strict=True):
-                texts.append(f"{','.join(map(str, a_ids[x:to_x]))}|{','.join(map(str, b_ids[y:to_y]))}")
-                x, y = to_x, to_y
-            self.groups.append(";".join(texts))
-            counts[i] = len(a), len(b), len(shared), len(ends), 1
-        sizes = np.array([len(x) for x in links])
-        new = np.concatenate(links)
-        while self._used + len(new) > len(self.pairs):
-            self.pairs = np.resize(self.pairs, 2 * len(self.pairs))
-        while known + len(pieces) > len(self.first):
-            self.first, self.counts = np.resize(self.first, 2 * len(self.first)), np.resize(self.counts, (2 * len(self.counts), 5))
-        self.pairs[self._used : self._used + len(new)] = new
-        self.first[known : known + len(pieces)] = self._used + np.cumsum(sizes) - sizes
-        self.counts[known : known + len(pieces)] = counts
-        self._used += len(new)
+        kept = np.array(kept)
+        counts[kept] = np.stack([*(np.bincount(x, minlength=len(piece_ends)) for x in of), np.ones(len(piece_ends), np.int64)], axis=1)[is_piece]
+
+        # Groups in order, the first tokenizer's ids before the second's; what follows an id tells where group and piece end.
+        group = [np.searchsorted(shared, x) for x in (a_ends, b_ends)]
+        order = np.argsort(np.concatenate((2 * group[0], 2 * group[1] + 1)), kind="stable")
+        last_a, last_b = (np.diff(g, append=-1) != 0 for g in group)
+        mark = np.concatenate((last_a * 1, last_b * 2 + np.isin(b_ends, piece_ends)))[order]
+        lines = "".join([self._texts[m][i] for m, i in zip(mark.tolist(), np.concatenate((a, b))[order].tolist(), strict=True)]).split("\n")
+        lines = iter([line for line, own in zip(lines, is_piece.tolist(), strict=False) if own])
+        self._groups += [next(lines) if ok else "" for ok in kept.tolist()]
+
+        links = (a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)])[is_piece[of[3]]]
+        names, code = np.unique(links, return_inverse=True)
+        links = np.fromiter(map(self._pair_codes.__getitem__, names.tolist()), np.int32, len(names))[code]
+        known = len(self._groups) - len(pieces)
+        while self._used + len(links) > len(self._pairs):
+            self._pairs = np.resize(self._pairs, 2 * len(self._pairs))
+        while known + len(pieces) > len(self._first):
+            self._first, self._counts = np.resize(self._first, 2 * len(self._first)), np.resize(self._counts, (2 * len(self._counts), 5))
+        self._pairs[self._used : self._used + len(links)] = links
+        self._first[known : known + len(pieces)] = self._used + np.cumsum(counts[:, 3]) - counts[:, 3]
+        self._counts[known : known + len(pieces)] = counts
+        self._used += len(links)
 
     def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
-        """Per text its counts and its groups; then all texts' linked pairs and each pair's text."""
-        if len(self._codes) > TABLE_WORDS or self._used > 16 * TABLE_WORDS:
-            self._restart()
-        found = [[self._codes[x] for x in _CUT.split(" " + text)] if text else [] for text in texts]
+        """Per text its counts and its groups; then the codes of all texts' linked pairs and each one's text."""
+        look = self._codes.__getitem__
+        found = [list(map(look, pieces_of(text))) if text else [] for text in texts]
         if new := self._codes.take_new():
-            for i in range(0, len(new), 10_000):
-                self._learn(new[i : i + 10_000])
-        sizes = np.array([len(x) for x in found], np.int64)
-        codes = np.fromiter((c for x in found for c in x), np.int64, int(sizes.sum()))
-        of = np.repeat(np.arange(len(texts)), sizes)
-        whole = np.bincount(of, self.counts[codes, 4] == 0, len(texts)) == 0  # all bytes of the text are kept
-        counts = np.stack([np.bincount(of, self.counts[codes, k], len(texts)).astype(np.int64) for k in range(4)], axis=1) * whole[:, None]
-        groups = [";".join([self.groups[c] for c in x]) if ok else "" for x, ok in zip(found, whole.tolist(), strict=True)]
+            for i in range(0, len(new), 20_000):
+                self._learn(new[i : i + 20_000])
+        codes = np.concatenate([np.zeros(0, np.int64), *(np.array(x, np.int64) for x in found)])
+        of = np.repeat(np.arange(len(texts)), [len(x) for x in found])
+        whole = np.bincount(of, self._counts[codes, 4] == 0, len(texts)) == 0  # all bytes of the text are kept
+        counts = np.stack([np.bincount(of, self._counts[codes, k], len(texts)).astype(np.int64) for k in range(4)], axis=1) * whole[:, None]
+        groups = [";".join(map(self._groups.__getitem__, x)) if ok else "" for x, ok in zip(found, whole.tolist(), strict=True)]
         codes, of = codes[whole[of]], of[whole[of]]
-        n = self.counts[codes, 3]
-        at = np.repeat(self.first[codes] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return counts, groups, self.pairs[at], np.repeat(of, n)
+        n = self._counts[codes, 3]
+        at = np.repeat(self._first[codes] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return counts, groups, self._pairs[at], np.repeat(of, n)
 
 
 @cache
@@ -196,31 +231,34 @@ def align_texts(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     before using it twice, as blocks get new names in each run.
     """
 
-    def lists(block: str, pairs: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
-        both, times = np.unique(np.unique(pairs, return_inverse=True)[1].astype(np.int64) * BLOCK_DOCS + places, return_counts=True)
-        names = np.unique(pairs)
+    def lists(block: str, names: np.ndarray, pairs: list[np.ndarray], places: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        both, times = np.unique(np.concatenate(pairs).astype(np.int64) * BLOCK_DOCS + np.concatenate(places), return_counts=True)
         pair, place = both // BLOCK_DOCS, both % BLOCK_DOCS
         for digit in range(int(times.max()).bit_length() if len(times) else 0):
             has = (times >> digit & 1).astype(bool)
             used, row = np.unique(pair[has], return_inverse=True)
-            bitmaps = pack_bitmaps(row, place[has], len(used))
-            own = {"a": names[used] >> 32, "b": names[used] & 0xFFFFFFFF, "digit": np.full(len(used), digit), "docs": bitmaps}
-            yield filled(block, len(used), own)
+            if len(used):
+                own = {"a": names[used] >> 32, "b": names[used] & 0xFFFFFFFF, "digit": np.full(len(used), digit), "docs": pack_bitmaps(row, place[has], len(used))}
+                yield filled(block, len(used), own)
 
     def filled(block: str, n: int, own: dict) -> pa.RecordBatch:
-        columns = [pa.array([block] * n)]
+        columns = [pa.array([block] * n, pa.string())]
         columns += [own[c] if isinstance(own.get(c), pa.Array) else pa.array(own[c], kind) if c in own else pa.nulls(n, kind) for c, kind in _DOC + _LIST]
         return pa.RecordBatch.from_arrays(columns, ["block", *(c for c, _ in _DOC + _LIST)])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_path, piece_path)
         block, count, chars, pairs, places = uuid.uuid4().hex, 0, 0, [], []
+        if aligner.full:
+            aligner.restart()
         for batch, texts in chunks(batches):
             for first in range(0, len(texts), BLOCK_DOCS):
                 part = texts[first : first + BLOCK_DOCS]
                 if pairs and (count + len(part) > BLOCK_DOCS or chars > BLOCK_CHARS):
-                    yield from lists(block, np.concatenate(pairs), np.concatenate(places))
+                    yield from lists(block, aligner.pair_names(), pairs, places)
                     block, count, chars, pairs, places = uuid.uuid4().hex, 0, 0, [], []
+                    if aligner.full:
+                        aligner.restart()
                 counts, groups, found, of = aligner.align(part)
                 own = dict(zip(("n_a", "n_b", "n_groups", "n_links"), counts.T, strict=True))
                 own |= {"doc_id": batch.column("doc_id").slice(first, len(part)), "place": np.arange(count, count + len(part)), "groups": groups}
@@ -229,7 +267,7 @@ def align_texts(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
                 places.append(of + count)
                 count, chars = count + len(part), chars + sum(map(len, part))
         if pairs:
-            yield from lists(block, np.concatenate(pairs), np.concatenate(places))
+            yield from lists(block, aligner.pair_names(), pairs, places)
 
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return named.mapInArrow(run, _ALIGNED)
