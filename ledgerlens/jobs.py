@@ -132,6 +132,12 @@ def warehouse_load(spark: SparkSession, base_path: str) -> DataFrame:
     return loaders.warehouse_load(spark, base_path, target)
 
 
+def csv_load(spark: SparkSession, base_path: str) -> DataFrame:
+    """Load the delivered call-centre CSV files into a staging table of their own; returns the delivered columns."""
+    files = spark.read.parquet(f"{base_path}/call_log_extract.parquet")
+    return loaders.load_call_files(files, f"{job_output_dir(spark, 'csv_load', base_path)}/calls").drop("load_timestamp")
+
+
 def not_null_audit(spark: SparkSession, base_path: str) -> DataFrame:
     return audits.not_null_audit(_wh(spark, base_path))
 

@@ -11,11 +11,12 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlens import schemas
+from ledgerlens.sources.sinks import replace_table
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -50,6 +51,47 @@ def csv_load_ragged(spark: SparkSession, path: str, schema: StructType) -> DataF
     return _cast_to(raw, schema)
 
 
+# One field: in double quotes, with nothing but spaces around them, or everything up to a comma or line break.
+# Possessive quantifiers keep the match linear in the text and free of recursion.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf"(?: *+{_QUOTED} *+(?=[,\n]|\z)|[^,\n]*+)"
+
+
+def csv_records(files: DataFrame, content: str, columns: Sequence[str]) -> DataFrame:
+    """The records of CSV files whose whole texts stand in the column ``content``, all as text.
+
+    Each file's first line is a header.  Fields bind to ``columns`` by position: missing
+    ones are NULL, surplus ones are dropped.  A field in double quotes may hold commas,
+    line breaks and doubled quotes; a quote within other text is an ordinary character, as
+    is a backslash.  Spaces around fields go, and empty fields are NULL.  Empty lines and
+    NULL files hold no records.
+    """
+    lines = F.regexp_extract_all(F.col(content), F.lit(rf"({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"), F.lit(1))
+    records = files.select(F.explode(F.slice(lines, F.lit(2), F.size(lines))).alias("_record")).where("_record != ''")
+
+    def value(field: Column) -> Column:
+        bare = F.trim(field)
+        inside = F.replace(F.substring(bare, F.lit(2), F.length(bare) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(bare.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(bare), F.lit(""))
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "_record"), F.lit(f",({_FIELD})"), F.lit(1))
+    split = records.select(F.transform(F.slice(fields, 1, len(columns)), value).alias("_fields"))
+    return split.select(*[F.get("_fields", F.lit(i)).alias(c) for i, c in enumerate(columns)])
+
+
+def load_call_files(files: DataFrame, path: str, now: dt.datetime | None = None) -> DataFrame:
+    """Load delivered call-centre files into the staging table at ``path``, replacing it; returns the stored table.
+
+    ``files`` has one row per file with its text in ``content``.  ``load_timestamp`` is
+    the load time (``now``, if given).  A value that does not fit its column's type fails
+    the load and leaves the earlier table.
+    """
+    schema = schemas.schema("stg_call_center_log")
+    delivered = [c for c in schema.names if c != "load_timestamp"]
+    typed = column_defaults(csv_records(files, "content", delivered), schema, {"load_timestamp": schemas.NOW}, now)
+    return replace_table(replace_table(typed, f"{path}_checked"), path)
+
+
 def _default_value(value: object, now: dt.datetime | None):
     if value == schemas.NOW:
         return F.lit(now).cast("timestamp_ntz") if now else F.localtimestamp()
