@@ -9,10 +9,12 @@ Jobs that write tables put them under the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlens.operators.search import LexicalIndex
 from ledgerlens.plans import audits, calendar, metrics, outbox, prepare, reports, scenarios, search, views
 from ledgerlens.sources import loaders
-from ledgerlens.streaming import daily, upserts
+from ledgerlens.streaming import daily, passages, upserts
 from ledgerlens.sources.sinks import replace_table
 from ledgerlens.warehouse import Warehouse, job_output_dir
 
@@ -275,20 +277,26 @@ CALL_QUERY = "card declined fraud"
 DOCUMENT_QUERY = "thing thble"
 
 
+def _call_index(spark: SparkSession, base_path: str) -> LexicalIndex:
+    """The stored index of call transcripts, which all call searches answer from."""
+    stg = _wh(spark, base_path).stg_call_center_log
+    return search.kept_index(stg, search.call_index, job_output_dir(spark, "search_index_build", base_path))
+
+
 def search_index_build(spark: SparkSession, base_path: str) -> DataFrame:
-    index = search.call_index(_wh(spark, base_path).stg_call_center_log)
-    stored = search.write_call_index(index, job_output_dir(spark, "search_index_build", base_path))
-    return search.index_postings(stored)
+    return _call_index(spark, base_path).postings
 
 
 def search_calls(spark: SparkSession, base_path: str) -> DataFrame:
-    return search.search_calls(_wh(spark, base_path).stg_call_center_log, CALL_QUERY)
+    return search.ranked_hits(_call_index(spark, base_path), CALL_QUERY, 10)
 
 
 def search_filtered(spark: SparkSession, base_path: str) -> DataFrame:
-    return search.search_calls(
-        _wh(spark, base_path).stg_call_center_log, CALL_QUERY, where=search.rep_month_filter("REP0001", 2025, 9)
-    )
+    return search.ranked_hits(_call_index(spark, base_path), CALL_QUERY, 10, search.rep_month_filter("REP0001", 2025, 9))
+
+
+def issue_transcript_search(spark: SparkSession, base_path: str) -> DataFrame:
+    return search.search_issues(_call_index(spark, base_path), _wh(spark, base_path).stg_call_center_log)
 
 
 def search_results_json(spark: SparkSession, base_path: str) -> DataFrame:
@@ -300,7 +308,8 @@ def document_chunking(spark: SparkSession, base_path: str) -> DataFrame:
 
 
 def search_marketing(spark: SparkSession, base_path: str) -> DataFrame:
-    return search.search_documents(_wh(spark, base_path).documents, DOCUMENT_QUERY)
+    index = search.kept_index(_wh(spark, base_path).documents, search.document_index, job_output_dir(spark, "document_index", base_path))
+    return search.ranked_hits(index, DOCUMENT_QUERY, 10)
 
 
 def search_vector_top_k(spark: SparkSession, base_path: str) -> DataFrame:
@@ -315,6 +324,12 @@ def search_index_refresh(spark: SparkSession, base_path: str) -> DataFrame:
     )
 
 
+def marketing_search_service(spark: SparkSession, base_path: str) -> DataFrame:
+    out = job_output_dir(spark, "marketing_search_service", base_path)
+    index = passages.refresh_passages(spark, _wh(spark, base_path).path("documents"), out)
+    return passages.best_per_source(index, DOCUMENT_QUERY, where=F.col("lang") == "en")
+
+
 def call_stream_dedup(spark: SparkSession, base_path: str) -> DataFrame:
     wh = _wh(spark, base_path)
     return upserts.call_stream_dedup(spark, wh.path("stg_call_center_log"), job_output_dir(spark, "call_stream_dedup", base_path))

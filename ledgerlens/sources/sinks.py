@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -43,3 +45,25 @@ def replace_named_table(df: DataFrame, name: str, comment: str | None = None) ->
         writer = writer.option("comment", comment)
     writer.saveAsTable(name)
     return df.sparkSession.table(name)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table stands at ``path``; errors other than a missing path are raised."""
+    try:
+        spark.read.schema("id long").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
+def source_version(table: DataFrame) -> str:
+    """A name for the present state of the files that ``table`` reads: it changes with their names, sizes and times.
+
+    No column is read, and files count as a sum of hashes, however many there are.
+    """
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    total = F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))
+    count, hashes = files.agg(F.count(F.lit(1)), F.coalesce(total, F.lit(0)).cast("string")).first()
+    return f"{count}_{hashes.replace('-', 'm')}"

@@ -1,18 +1,17 @@
-"""Stream sources and partition-scoped table rewrites used by the streaming jobs.
+"""Stream sources, and tables that streams extend batch by batch.
 
-State lives in the written tables, not in the streaming state store: each
-micro-batch reads only the partitions (hash buckets or days) its rows touch,
-merges, and overwrites exactly those partitions.  Replaying a batch recomputes
-the same partitions from the same inputs, so a restart after a failure neither
-loses nor duplicates rows.
+State lives in written tables, not in the streaming state store.  Every batch has a
+folder of its own in each table it writes, and no batch touches another one's.  What
+a batch writes follows from its own rows and from earlier batches alone, so a batch
+that is replayed after a stop, wherever it stopped, replaces what it had written by
+the same rows.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -30,50 +29,21 @@ def read_table_stream(spark: SparkSession, path: str, schema: StructType, max_fi
     return reader.parquet(path)
 
 
-def bucket_of(col: Column, buckets: int) -> Column:
-    """A stable hash bucket 0..buckets-1 of a key."""
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+def write_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Make ``rows`` the part of batch number ``batch`` in the table at ``path``."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")
 
 
-def stored_buckets(spark: SparkSession, path: str, buckets: int) -> int:
-    """How many hash buckets the table at ``path`` has; ``buckets`` if it is new, which is then kept beside it."""
-    try:
-        return spark.read.schema("buckets int").parquet(f"{path}_layout").first()["buckets"]
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(f"{path}_layout")
-    return buckets
-
-
-def read_partitions(spark: SparkSession, path: str, schema: StructType, part_col: str, values: DataFrame) -> DataFrame:
-    """Rows of the table at ``path`` in the partitions listed in ``values`` (empty if no table yet).
+def read_batches(spark: SparkSession, path: str, columns: str, before: int | None = None) -> DataFrame:
+    """The table at ``path`` with the number of each row's ``batch``; with ``before``, earlier batches only.
 
-    ``values`` is one column ``part_col``; the semi-join lets Spark prune to the
-    partitions a batch touches.
+    ``columns`` are the table's columns with their types, as in SQL.  A table that no batch has written yet is empty.  Other read errors are raised.
     """
+    numbered = f"{columns}, batch bigint"
     try:
-        table = spark.read.schema(schema).parquet(path)
+        table = spark.read.schema(numbered).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
-    return table.join(F.broadcast(values), part_col, "left_semi")
-
-
-def overwrite_partitions(df: DataFrame, path: str, part_col: str, staging_root: str) -> None:
-    """Replace the partitions of ``path`` that ``df`` holds, leaving the others untouched.
-
-    ``df`` is first written to a private staging folder, because Spark cannot
-    overwrite a table it is still reading from; the staged rows are then
-    written with dynamic partition overwrite.
-    """
-    spark = df.sparkSession
-    staged = f"{staging_root}/{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(staged)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").partitionBy(part_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        return spark.createDataFrame([], numbered)
+    return table if before is None else table.where(F.col("batch") < before)

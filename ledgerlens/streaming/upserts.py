@@ -1,76 +1,35 @@
 """Latest-version upserts from a stream: the call table and the call transcript index.
 
-A staged call may arrive several times, in any order.  The row with the latest
-``load_timestamp`` is the live version; an older or identical row changes
-nothing.  Tables are partitioned by a hash bucket of ``call_id`` so that a batch
-rewrites only the buckets it touches.
+A staged call may arrive several times, in any order.  The copy with the latest
+``load_timestamp`` is the live one.  Batches only add what they bring; readers keep
+the live copies, so that a batch costs what its own rows cost, however large the
+tables have grown.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens import schemas
-from ledgerlens.functions.text import tokens
-from ledgerlens.plans.prepare import STAGED_CALL_COLUMNS, latest_staged_calls
-from ledgerlens.sources.sinks import replace_table
-from ledgerlens.streaming.tables import bucket_of, overwrite_partitions, read_partitions, read_table_stream, stored_buckets
+from ledgerlens.operators.search import build_index
+from ledgerlens.plans.prepare import latest_staged_calls
+from ledgerlens.streaming.tables import read_batches, read_table_stream, write_batch
 
+CALLS = "stg_call_center_log"
+POSTINGS = "call_id string, term string, tf int, doc_length int"
+VERSIONS = "call_id string, load_timestamp timestamp_ntz"
 
 
-def _buckets(spark: SparkSession, table_path: str) -> int:
-    """Hash buckets of the stored table; a new one gets one per shuffle partition of the session."""
-    return stored_buckets(spark, table_path, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def merge_calls(rows: DataFrame, table_path: str, batch: int) -> None:
+    """Merge one batch of staged calls into the call table: its latest copy of each call."""
+    write_batch(latest_staged_calls(rows), table_path, batch)
 
 
-
-def _calls() -> StructType:
-    return schemas.schema("stg_call_center_log")
-
-
-def _calls_stored() -> StructType:
-    return StructType([*_calls().fields, StructField("_bucket", IntegerType())])
-
-POSTINGS_STORED = StructType(
-    [
-        StructField("call_id", StringType()),
-        StructField("term", StringType()),
-        StructField("tf", IntegerType()),
-        StructField("doc_length", IntegerType()),
-        StructField("_bucket", IntegerType()),
-    ]
-)
-
-
-def _winners(batch: DataFrame, live: DataFrame, buckets: int) -> DataFrame:
-    """Batch rows (latest per call) that are first seen, or not older than the live version.
-
-    An equal version wins too, so that a replayed batch redoes what a stop left undone.
-    """
-    newest = latest_staged_calls(batch).withColumn("_bucket", bucket_of(F.col("call_id"), buckets))
-    current = live.select("call_id", F.col("load_timestamp").alias("_live_ts"))
-    return newest.join(current, "call_id", "left").where(
-        F.col("_live_ts").isNull() | (F.col("load_timestamp") >= F.col("_live_ts"))
-    ).drop("_live_ts")
-
-
-def merge_calls(batch: DataFrame, table_path: str, staging: str, buckets: int | None = None) -> DataFrame:
-    """Merge one batch into the call table; returns the batch's winning rows.
-
-    ``buckets`` must stay the same for the life of a table.
-    """
-    spark = batch.sparkSession
-    buckets = buckets or _buckets(spark, table_path)
-    touched = batch.select(bucket_of(F.col("call_id"), buckets).alias("_bucket")).distinct()
-    live = read_partitions(spark, table_path, _calls_stored(), "_bucket", touched)
-    # The winners are written out before the table they were compared with is replaced.
-    winners = replace_table(_winners(batch, live, buckets).select(*STAGED_CALL_COLUMNS, "_bucket"), f"{staging}/winners")
-    merged = live.join(winners.select("call_id"), "call_id", "left_anti").select(*STAGED_CALL_COLUMNS, "_bucket")
-    merged = merged.unionByName(winners)
-    overwrite_partitions(merged, table_path, "_bucket", staging)
-    return winners
+def read_calls(spark: SparkSession, table_path: str) -> DataFrame:
+    """The call table: the latest copy of each call over all batches."""
+    return latest_staged_calls(read_batches(spark, table_path, schemas.TABLE_DDL[CALLS]))
 
 
 def call_stream_dedup(spark: SparkSession, source_path: str, out_dir: str, max_files: int | None = None) -> DataFrame:
@@ -80,13 +39,9 @@ def call_stream_dedup(spark: SparkSession, source_path: str, out_dir: str, max_f
     ``out_dir`` makes a rerun resume where the last run ended.
     """
     table = f"{out_dir}/calls"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_calls(batch, table, f"{out_dir}/_staging/{batch_id}")
-
-    stream = read_table_stream(spark, source_path, _calls(), max_files)
+    stream = read_table_stream(spark, source_path, schemas.schema(CALLS), max_files)
     query = (
-        stream.writeStream.foreachBatch(apply)
+        stream.writeStream.foreachBatch(lambda rows, batch: merge_calls(rows, table, batch))
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -95,66 +50,47 @@ def call_stream_dedup(spark: SparkSession, source_path: str, out_dir: str, max_f
     return read_calls(spark, table)
 
 
-def read_calls(spark: SparkSession, table: str) -> DataFrame:
-    try:
-        stored = spark.read.schema(_calls_stored()).parquet(table)
-    except Exception:
-        stored = spark.createDataFrame([], _calls_stored())
-    return stored.select(*STAGED_CALL_COLUMNS)
+def index_calls(rows: DataFrame, out_dir: str, batch: int) -> None:
+    """Add one batch of staged calls to the transcript index at ``out_dir``.
 
-
-def _postings(calls: DataFrame) -> DataFrame:
-    toks = calls.select("call_id", "_bucket", tokens(F.col("call_transcript")).alias("_t")).where(F.size("_t") > 0)
-    return (
-        toks.select("call_id", "_bucket", F.size("_t").cast("int").alias("doc_length"), F.explode("_t").alias("term"))
-        .groupBy("call_id", "_bucket", "doc_length", "term")
-        .agg(F.count(F.lit(1)).cast("int").alias("tf"))
-        .select("call_id", "term", "tf", "doc_length", "_bucket")
-    )
+    The versions come last: until they are written, readers pass over the batch's postings.
+    """
+    calls = latest_staged_calls(rows)
+    write_batch(build_index(calls, ["call_id"], "call_transcript").postings, f"{out_dir}/postings", batch)
+    write_batch(calls.select("call_id", "load_timestamp"), f"{out_dir}/versions", batch)
 
 
-def search_index_refresh(spark: SparkSession, source_path: str, out_dir: str, max_files: int | None = None,
-                         trigger_seconds: int | None = None) -> DataFrame:
-    """Keep the transcript index at ``<out_dir>/postings`` equal to a full rebuild of the live calls.
+def read_call_index(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``call_id, term, tf, doc_length`` of each call's live copy.
 
-    Each batch finds the calls whose live version changed, drops their old
-    postings and adds postings of the new version (none when it has no tokens).
-    With ``trigger_seconds`` the stream keeps running on that processing-time
-    trigger (the freshness target); otherwise it processes what is available and
-    stops.  Returns the index rows ``call_id, term, tf, doc_length``.
+    A call's postings count only from the batch that brought its live copy.  Few calls are
+    staged again, so the outdated ones are a small side of the join.
+    """
+    versions = read_batches(spark, f"{out_dir}/versions", VERSIONS)
+    live = versions.groupBy("call_id").agg(F.max(F.struct("load_timestamp", "batch")).alias("_live"), F.count(F.lit(1)).alias("_copies"))
+    restaged = live.where("_copies > 1").select("call_id", "_live.batch")
+    outdated = versions.select("call_id", "batch").join(restaged.withColumnRenamed("batch", "_live"), "call_id").where("batch != _live")
+    postings = read_batches(spark, f"{out_dir}/postings", POSTINGS)
+    complete = F.broadcast(versions.select("batch").distinct())  # one row per batch
+    current = postings.join(complete, "batch", "left_semi").join(outdated, ["call_id", "batch"], "left_anti")
+    return current.select("call_id", "term", "tf", "doc_length")
+
+
+def search_index_refresh(
+    spark: SparkSession, source_path: str, out_dir: str, max_files: int | None = None, trigger_seconds: int | None = None
+) -> DataFrame | StreamingQuery:
+    """Keep the transcript index at ``out_dir`` equal to a full rebuild of the live calls.
+
+    With ``trigger_seconds`` the stream keeps running on that processing-time trigger (the
+    freshness target) and the running query is returned; otherwise it processes what is
+    available, stops and returns the index.
     """
-    versions = f"{out_dir}/versions"
-    postings_path = f"{out_dir}/postings"
-    buckets = _buckets(spark, versions)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        staging = f"{out_dir}/_staging/{batch_id}"
-        touched = replace_table(
-            batch.select(bucket_of(F.col("call_id"), buckets).alias("_bucket")).distinct(), f"{staging}/touched"
-        )
-        winners = merge_calls(batch, versions, f"{staging}/versions", buckets)
-        old = read_partitions(spark, postings_path, POSTINGS_STORED, "_bucket", touched)
-        kept = old.where(F.col("call_id").isNotNull()).join(winners.select("call_id"), "call_id", "left_anti")
-        # One marker row per touched bucket, so a bucket whose postings all go away is still replaced.
-        markers = touched.select(
-            F.lit(None).cast("string").alias("call_id"),
-            F.lit(None).cast("string").alias("term"),
-            F.lit(None).cast("int").alias("tf"),
-            F.lit(None).cast("int").alias("doc_length"),
-            "_bucket",
-        )
-        fresh = kept.unionByName(_postings(winners)).unionByName(markers)
-        overwrite_partitions(fresh, postings_path, "_bucket", f"{staging}/postings")
-
-    stream = read_table_stream(spark, source_path, _calls(), max_files)
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{out_dir}/_checkpoint")
+    stream = read_table_stream(spark, source_path, schemas.schema(CALLS), max_files)
+    writer = stream.writeStream.foreachBatch(lambda rows, batch: index_calls(rows, out_dir, batch))
+    writer = writer.option("checkpointLocation", f"{out_dir}/_checkpoint")
     writer = writer.trigger(processingTime=f"{trigger_seconds} seconds") if trigger_seconds else writer.trigger(availableNow=True)
     query = writer.start()
     if trigger_seconds:
         return query
     query.awaitTermination()
-    try:
-        stored = spark.read.schema(POSTINGS_STORED).parquet(postings_path)
-    except Exception:
-        stored = spark.createDataFrame([], POSTINGS_STORED)
-    return stored.where(F.col("call_id").isNotNull()).select("call_id", "term", "tf", "doc_length")
+    return read_call_index(spark, out_dir)
