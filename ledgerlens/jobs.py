@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.search import LexicalIndex
-from ledgerlens.plans import audits, calendar, metrics, outbox, prepare, reports, scenarios, search, views
+from ledgerlens.plans import audits, calendar, marts, metrics, outbox, prepare, reports, scenarios, search, views
 from ledgerlens.sources import loaders
 from ledgerlens.streaming import daily, passages, upserts
 from ledgerlens.sources.sinks import replace_table
@@ -355,6 +355,19 @@ def metric_query_time_grain(spark: SparkSession, base_path: str) -> DataFrame:
     return metrics.metric_query_time_grain(_wh(spark, base_path))
 
 
+def metric_query_lending(spark: SparkSession, base_path: str) -> DataFrame:
+    return metrics.metric_query_lending(_wh(spark, base_path))
+
+
+def metric_query_views(spark: SparkSession, base_path: str) -> DataFrame:
+    return metrics.metric_query_views(_wh(spark, base_path))
+
+
+# Published tables
+def reporting_marts_refresh(spark: SparkSession, base_path: str) -> DataFrame:
+    return marts.publish_marts(_wh(spark, base_path), job_output_dir(spark, "reporting_marts_refresh", base_path))
+
+
 # Outbox
 def report_outbox(spark: SparkSession, base_path: str) -> DataFrame:
     mail = outbox.banker_negative_call_mail(_wh(spark, base_path))

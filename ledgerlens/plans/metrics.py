@@ -7,19 +7,25 @@ path, then hands Catalyst one declarative plan: left joins along exactly the
 relationships the query needs (Spark does not remove unused joins by itself),
 filters, and one grouped aggregation.  Calendar grains (day to fiscal quarter)
 are derived from the fact's own date key, so date filters prune Parquet files.
+
+Two analytical views are members of the model as well.  Like facts, they have
+relationships of their own, and each of their rows stands for one thing (an account,
+a card snapshot) that a query must not count twice.
 """
 
 from __future__ import annotations
 
 import re
 from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import fiscal_quarter, fiscal_year, key_to_date
+from ledgerlens.plans import views
 from ledgerlens.warehouse import Warehouse
 
 # Fields of each table with the synonyms a query may use for them.
@@ -66,6 +72,24 @@ FIELDS: dict[str, dict[str, tuple[str, ...]]] = {
         "source_system": ("score source",),
         "customer_key": (),
     },
+    "fact_loan": {
+        "loan_key": ("loan", "loans"),
+        "loan_amount": ("loan amount", "principal"),
+        "interest_rate": ("interest rate",),
+        "loan_term_months": ("loan term",),
+        "loan_status": ("loan status",),
+        "approval_date_key": ("approval date key",),
+        "customer_key": (),
+        "product_key": (),
+    },
+    "account_balance": {
+        "balance_amount": ("account balance", "bank balance"),
+        "account_key": (),
+    },
+    "credit_card_metrics": {
+        "credit_utilization_ratio": ("utilization", "card utilization"),
+        "customer_key": (),
+    },
     "dim_customer": {
         "customer_key": ("customer", "customers"),
         "customer_id": ("customer id",),
@@ -111,6 +135,8 @@ FIELDS: dict[str, dict[str, tuple[str, ...]]] = {
     "dim_private_banker": {
         "full_name": ("banker", "private banker"),
         "title": ("banker title",),
+        "specialization": ("banker specialization",),
+        "private_banker_key": ("banker key",),
         "branch_key": (),
     },
 }
@@ -128,6 +154,8 @@ class Edge:
 
 # The declared relationships of the model, many to one.
 RELATIONSHIPS: tuple[Edge, ...] = (
+    Edge("account_balance", "account_key", "dim_account", "account_key"),
+    Edge("credit_card_metrics", "customer_key", "dim_customer", "customer_key"),
     Edge("dim_account", "customer_key", "dim_customer", "customer_key"),
     Edge("dim_branch", "geography_key", "dim_geography", "geography_key"),
     Edge("dim_customer", "private_banker_key", "dim_private_banker", "private_banker_key"),
@@ -136,6 +164,8 @@ RELATIONSHIPS: tuple[Edge, ...] = (
     Edge("fact_credit_score", "customer_key", "dim_customer", "customer_key"),
     Edge("fact_csr_interaction", "csr_key", "dim_csr", "csr_key"),
     Edge("fact_csr_interaction", "customer_key", "dim_customer", "customer_key"),
+    Edge("fact_loan", "customer_key", "dim_customer", "customer_key"),
+    Edge("fact_loan", "product_key", "dim_product", "product_key"),
     Edge("fact_transaction", "account_key", "dim_account", "account_key"),
     Edge("fact_transaction", "branch_key", "dim_branch", "branch_key"),
     Edge("fact_transaction", "customer_key", "dim_customer", "customer_key"),
@@ -147,8 +177,30 @@ FACT_DATES: dict[str, str] = {
     "fact_credit_card": "snapshot_date_key",
     "fact_csr_interaction": "interaction_date_key",
     "fact_credit_score": "score_date",
+    "fact_loan": "approval_date_key",
+}
+
+
+def bank_balances(wh: Warehouse) -> DataFrame:
+    """``account_key, balance_amount``: each bank account of the balance view once.
+
+    The view repeats an account for every version of its customer, with the same balance.
+    """
+    bank = views.account_balance(wh).where("account_category = 'BANK_ACCOUNT'")
+    return bank.groupBy("account_key").agg(F.max("balance_amount").alias("balance_amount"))
+
+
+# Members of the model that are computed rather than stored.
+VIEW_MEMBERS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "account_balance": bank_balances,
+    "credit_card_metrics": views.credit_card_metrics,
 }
 
+
+def member(wh: Warehouse, name: str) -> DataFrame:
+    """The rows of a table or view of the model."""
+    return VIEW_MEMBERS[name](wh) if name in VIEW_MEMBERS else wh.table(name)
+
 GRAINS = ("day", "week", "month", "quarter", "year", "fiscal_year", "fiscal_quarter")
 
 AGGREGATES = {
@@ -178,8 +230,9 @@ def _norm(name: str) -> str:
 def resolve(name: str, prefer: str | None = None) -> FieldRef:
     """The field a name denotes: ``table.column``, a column name or a synonym.
 
-    A name matching fields of several tables is resolved to ``prefer`` (the
-    query's fact) when one of them belongs to it, and is an error otherwise.
+    A name matching fields of several tables means the one that is fewest
+    relationships away from ``prefer`` (the query's fact), its own fields first; if no
+    single field is nearest, the name is an error.
     """
     if "." in name:
         table, column = name.split(".", 1)
@@ -195,9 +248,10 @@ def resolve(name: str, prefer: str | None = None) -> FieldRef:
     ]
     found = list(dict.fromkeys(found))
     if prefer is not None and len(found) > 1:
-        own = [f for f in found if f.table == prefer]
-        if len(own) == 1:
-            return own[0]
+        steps = {f: _steps(prefer, f.table) for f in found}
+        nearest = [f for f in found if steps[f] is not None and steps[f] == min(n for n in steps.values() if n is not None)]
+        if len(nearest) == 1:
+            return nearest[0]
     if len(found) == 1:
         return found[0]
     if not found:
@@ -222,6 +276,14 @@ def join_path(fact: str, target: str) -> list[Edge]:
     raise ModelError(f"{target} is not reachable from {fact}")
 
 
+def _steps(fact: str, target: str) -> int | None:
+    """How many relationships lead from ``fact`` to ``target``; None if none do."""
+    try:
+        return len(join_path(fact, target))
+    except ModelError:
+        return None
+
+
 _MEASURE = re.compile(r"^\s*(\w+)\s*\(\s*(.*?)\s*\)\s*$")
 
 
@@ -314,7 +376,7 @@ def metric_query(
                 raise ModelError(f"measure {alias!r} is not a field of {fact}")
             aggs.append(AGGREGATES[m.agg](column_for(m.field)).alias(alias))
 
-    plan = wh.table(fact).alias(fact)
+    plan = member(wh, fact).alias(fact)
     joined: set[str] = set()
     for target in sorted(needed, key=lambda t: len(needed[t])):
         for e in needed[target]:
@@ -347,6 +409,46 @@ def _compare(col: Column, op: str, value) -> Column:
     return ops[op]()
 
 
+def side_by_side(keys: Sequence[str], *queries: DataFrame) -> DataFrame:
+    """Metric queries of several facts as one table with a row per ``keys``, NULLs matching each other.
+
+    Every query is already aggregated to ``keys``, so no measure is multiplied; measures of
+    a fact that lacks a key are NULL.
+    """
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), queries)
+    measures = [c for c in stacked.columns if c not in keys]
+    return stacked.groupBy(*keys).agg(*[F.max(c).alias(c) for c in measures])
+
+
+def metric_query_lending(wh: Warehouse) -> DataFrame:
+    """Monthly loans and credit scores by the specialization of the customer's private banker."""
+    by = {"month": "month", "specialization": "banker specialization"}
+    loans = metric_query(wh, {"loan_count": "count(*)", "loan_amount": "sum(loan amount)"}, by, fact="fact_loan")
+    scores = metric_query(wh, {"score_count": "count(credit score)", "avg_credit_score": "avg(credit score)"}, by, fact="fact_credit_score")
+    return side_by_side(list(by), loans, scores).select(
+        F.col("month").cast("bigint").alias("month"),
+        "specialization",
+        F.coalesce("loan_count", F.lit(0)).alias("loan_count"),
+        F.col("loan_amount").cast("decimal(38,2)").alias("loan_amount"),
+        F.coalesce("score_count", F.lit(0)).alias("score_count"),
+        "avg_credit_score",
+    )
+
+
+def metric_query_views(wh: Warehouse) -> DataFrame:
+    """Bank balances and card utilization by private banker, from the balance and card views."""
+    by = {"private_banker_key": "dim_private_banker.private_banker_key"}
+    balances = metric_query(wh, {"accounts": "count(*)", "total_balance": "sum(account balance)"}, by, fact="account_balance")
+    cards = metric_query(wh, {"card_snapshots": "count(*)", "avg_utilization": "avg(utilization)"}, by, fact="credit_card_metrics")
+    return side_by_side(list(by), balances, cards).select(
+        "private_banker_key",
+        F.coalesce("accounts", F.lit(0)).alias("accounts"),
+        F.col("total_balance").cast("decimal(38,2)").alias("total_balance"),
+        F.coalesce("card_snapshots", F.lit(0)).alias("card_snapshots"),
+        F.col("avg_utilization").cast("double").alias("avg_utilization"),
+    )
+
+
 def metric_query_time_grain(wh: Warehouse, fiscal_start_month: int = 4) -> DataFrame:
     """Transaction count, value and distinct customers per fiscal year and quarter."""
     return metric_query(

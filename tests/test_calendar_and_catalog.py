@@ -75,7 +75,6 @@ def test_registered_views_answer_sql_like_the_functions(spark, sf001):
     wh = Warehouse(spark, sf001)
     names = register_warehouse(wh)
     assert "fact_transaction" in names and "branch_performance" in names
-    assert "fact_loan" not in names
     sql = """
         WITH busy AS (SELECT branch_id, total_transactions FROM branch_performance WHERE total_transactions > 1)
         SELECT count(*) AS n, sum(total_transactions) AS t FROM busy
@@ -95,3 +94,8 @@ def test_written_tables_go_under_the_configured_shared_folder(spark):
     assert first.startswith(f"{base.rstrip('/')}/ledgerlens/calendar/")
     assert first != second
     assert output_dir(spark, "calendar", run="daily") == output_dir(spark, "calendar", run="daily")
+
+
+def test_tables_that_a_folder_lacks_are_not_registered(spark, tmp_path):
+    spark.createDataFrame([], schemas.schema("dim_branch")).write.parquet(str(tmp_path / "dim_branch.parquet"))
+    assert register_warehouse(Warehouse(spark, str(tmp_path))) == ["dim_branch"]
