@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.search import LexicalIndex
-from ledgerlens.plans import audits, calendar, marts, metrics, outbox, prepare, reports, scenarios, search, views
+from ledgerlens.plans import audits, calendar, customers, lending, marts, metrics, network, outbox, prepare, reports, scenarios, search, views
 from ledgerlens.sources import loaders
 from ledgerlens.streaming import daily, passages, upserts
 from ledgerlens.sources.sinks import replace_table
@@ -244,6 +244,27 @@ def feedback_resolution(spark: SparkSession, base_path: str) -> DataFrame:
     return scenarios.feedback_resolution(_wh(spark, base_path))
 
 
+def branch_overlap(spark: SparkSession, base_path: str) -> DataFrame:
+    return network.branch_overlap(_wh(spark, base_path))
+
+
+def first_contact_resolution(spark: SparkSession, base_path: str) -> DataFrame:
+    return customers.first_contact_resolution(_wh(spark, base_path))
+
+
+def loan_repayment_forecast(spark: SparkSession, base_path: str) -> DataFrame:
+    return lending.loan_repayment_forecast(_wh(spark, base_path))
+
+
+def customer_360(spark: SparkSession, base_path: str) -> DataFrame:
+    """Writes the profile table, replacing an earlier copy, and returns it."""
+    return replace_table(customers.customer_360(_wh(spark, base_path)), f"{job_output_dir(spark, 'customer_360', base_path)}/profiles")
+
+
+def deposit_balance_history(spark: SparkSession, base_path: str) -> DataFrame:
+    return customers.deposit_balance_history(_wh(spark, base_path))
+
+
 def banker_portfolio(spark: SparkSession, base_path: str) -> DataFrame:
     return scenarios.banker_portfolio(_wh(spark, base_path))
 

@@ -630,7 +630,7 @@ def loan_portfolio_risk(wh: Warehouse, as_of: dt.date = AS_OF) -> DataFrame:
 
 
 def feedback_resolution(wh: Warehouse) -> DataFrame:
-    """Feedback count, resolved count and days to resolve by feedback type and resolution status.
+    """Feedback count, resolved count and days to resolve by feedback type and resolution status, however they are spelled.
 
     Days to resolve are the days between the feedback and resolution date keys,
     or the recorded ``resolution_days`` where a key is missing or not a real
@@ -639,7 +639,8 @@ def feedback_resolution(wh: Warehouse) -> DataFrame:
     """
     between = F.datediff(key_to_date(F.col("resolution_date_key")), key_to_date(F.col("feedback_date_key")))
     days = F.coalesce(between.cast("bigint"), F.col("resolution_days"))
-    per = wh.fact_feedback.groupBy("feedback_type", "resolution_status").agg(
+    kinds = [F.initcap(F.trim(c)).alias(c) for c in ("feedback_type", "resolution_status")]
+    per = wh.fact_feedback.groupBy(*kinds).agg(
         F.count(F.lit(1)).alias("feedback_count"),
         F.count(days).alias("resolved_count"),
         F.sum(days).alias("_days"),
