@@ -13,29 +13,35 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlens.functions.text import has_token
-from ledgerlens.operators.search import LexicalIndex, bm25_scores, build_index, chunk_text
+from ledgerlens.functions.text import has_token, tokens
+from ledgerlens.operators.search import LexicalIndex, bm25_scores, chunk_text
 from ledgerlens.streaming.tables import read_batches, read_table_stream, write_batch
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
-POSTINGS = "text_hash string, term string, tf int, doc_length int"
-OWNERS = "text_hash string, doc_length int, doc_id bigint, chunk_index int, lang string, source string"
+POSTINGS = "text_hash binary, term string, tf int, doc_length int"
+OWNERS = "text_hash binary, doc_length int, doc_id bigint, chunk_index int, lang string, source string"
+WORDS = "text_hash binary, doc_id bigint, chunk_index int, lang string, source string, words array<string>"
 _OWNER = ("doc_id", "chunk_index", "lang", "source")
 
 
 def index_documents(rows: DataFrame, out_dir: str, batch: int, size: int = 1500, overlap: int = 200) -> None:
     """Add one batch of documents to the chunk index at ``out_dir``.
 
+    Its distinct chunks are cut into words once and stored, as two tables follow from them.
     The owners come last: until they are written, readers pass over the batch's postings.
     """
+    spark = rows.sparkSession
     chunks = chunk_text(rows, "doc_id", "text", size, overlap, keep=["lang", "source"]).where(has_token(F.col("chunk_text")))
-    distinct = chunks.groupBy(F.sha2("chunk_text", 256).alias("text_hash")).agg(
+    distinct = chunks.groupBy(F.unhex(F.substring(F.sha2("chunk_text", 256), 1, 32)).alias("text_hash")).agg(
         F.min(F.struct(*_OWNER)).alias("_owner"), F.any_value("chunk_text").alias("chunk_text")
     )
-    index = build_index(distinct, ["text_hash"], "chunk_text", ["_owner"])
-    known = read_batches(rows.sparkSession, f"{out_dir}/owners", OWNERS, before=batch).select("text_hash")
-    write_batch(index.postings.join(known, "text_hash", "left_anti").select("text_hash", "term", "tf", "doc_length"), f"{out_dir}/postings", batch)
-    write_batch(index.documents.select("text_hash", "doc_length", "_owner.*"), f"{out_dir}/owners", batch)
+    write_batch(distinct.select("text_hash", "_owner.*", tokens(F.col("chunk_text")).alias("words")), f"{out_dir}/words", batch)
+    stored = read_batches(spark, f"{out_dir}/words", WORDS).where(F.col("batch") == batch).withColumn("doc_length", F.size("words"))
+    known = read_batches(spark, f"{out_dir}/owners", OWNERS, before=batch).select("text_hash")
+    new = stored.join(known, "text_hash", "left_anti").select("text_hash", "doc_length", F.explode("words").alias("term"))
+    postings = new.groupBy("text_hash", "term", "doc_length").agg(F.count(F.lit(1)).cast("int").alias("tf"))
+    write_batch(postings.select("text_hash", "term", "tf", "doc_length"), f"{out_dir}/postings", batch)
+    write_batch(stored.select("text_hash", "doc_length", *_OWNER), f"{out_dir}/owners", batch)
 
 
 def read_passages(spark: SparkSession, out_dir: str) -> LexicalIndex:

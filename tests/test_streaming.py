@@ -81,7 +81,7 @@ STREAMS = {
     "calls": ("stg_call_center_log", upserts.call_stream_dedup, "call_stream_dedup", 1),
     "index": ("stg_call_center_log", upserts.search_index_refresh, "search_index_build", 2),
     "daily": ("fact_transaction", daily.transaction_stream_daily, "transaction_stream_daily", 2),
-    "passages": ("documents", _service, "marketing_search_service", 2),
+    "passages": ("documents", _service, "marketing_search_service", 3),
 }
 
 
