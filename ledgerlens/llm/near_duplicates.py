@@ -39,28 +39,58 @@ WORD_BINS = 1 << 16
 FIRST_BANDS = 4
 #: In a bucket with up to so many groups each group meets each other; in one with more, each meets the largest.
 FEW_GROUPS = 6
-#: Members of a group that another group of the same bucket is compared with at a time.
-MET_MEMBERS = 12
+#: Members of a group that another group of the same bucket is compared with at a time.  Links that they miss are found exactly afterwards.
+MET_MEMBERS = 2
+#: Words of documents that are worked on at a time.
+CHUNK_WORDS = 200_000
 #: Shingles are counted in so many bins to find those that few groups share.
 SHINGLE_BINS = 1 << 20
 #: The least similarity, with room for rounding, by which pairs are left out unseen.
 LEAST = SIMILARITY * (1 - 1e-5)
 
 
-def word_weights(docs: DataFrame) -> np.ndarray:
-    """A weight from 1 (in every document) to 2 (in one) for each bin of words."""
+def hashed_words(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``words``, the hashes of the text's words, one after the other; texts are read only here."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, total = word_hasher(), np.zeros(WORD_BINS + 1, dtype=np.int64)
-        for _, texts in chunks(batches):
+        hasher = word_hasher()
+        for batch, texts in chunks(batches):
             words, ends = hasher.hashes(texts)
-            bins = (words >> np.uint64(48)).astype(np.int64) + np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0)) * WORD_BINS
+            offsets = np.concatenate(([0], ends * 8)).astype(np.int32)
+            data = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(words)])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), data], ["doc_id", "words"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, words binary")
+
+
+def _word_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Record batches cut to about ``CHUNK_WORDS`` words, with all their words and each document's end."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        column = batch.column("words")
+        ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1] // 8
+        words = np.frombuffer(column.buffers()[2] or b"", np.uint64, int(ends[-1]))
+        first = 0
+        while first < len(column):
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + CHUNK_WORDS, side="right")) - 1)
+            yield batch.slice(first, last - first), words[ends[first] : ends[last]], (ends[first + 1 : last + 1] - ends[first]).astype(np.int64)
+            first = last
+
+
+def word_weights(hashed: DataFrame) -> np.ndarray:
+    """A weight from 1 (in every document) to 2 (in one) for each bin of words."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(WORD_BINS + 1, dtype=np.int64)
+        for _, words, ends in _word_chunks(batches):
+            bins = (words >> np.uint64(48)).astype(np.int64) + np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0)) * WORD_BINS
             total[:-1] += np.bincount(np.unique(bins) % WORD_BINS, minlength=WORD_BINS)
-            total[-1] += len(texts)
+            total[-1] += len(ends)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bin", "n"])
 
-    counted = docs.select("text").mapInArrow(run, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).collect()
+    counted = hashed.select("words").mapInArrow(run, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).collect()
     n = np.zeros(WORD_BINS + 1)
     for r in counted:
         n[r["bin"]] = r["n"]
@@ -113,13 +143,12 @@ class WeightedSampler:
         return out
 
 
-def signatures(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+def signatures(hashed: DataFrame, weights: np.ndarray) -> DataFrame:
     """``doc_id``, ``key`` (equal for equal words) and ``bands`` of every document; NULL if it has no words."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, sampler = word_hasher(), WeightedSampler()
-        for batch, texts in chunks(batches):
-            words, ends = hasher.hashes(texts)
+        sampler = WeightedSampler()
+        for batch, words, ends in _word_chunks(batches):
             sets, keys, rows = [], [], []
             for i, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
                 if a < b:
@@ -138,12 +167,12 @@ def signatures(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 bands[first:last] = ngram_bands(drawn)
                 first = last
             drawn = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * BANDS, pa.int32()), pa.array(bands.ravel()))
-            place = np.full(len(texts), -1)
+            place = np.full(len(ends), -1)
             place[rows] = np.arange(len(rows))
             at = pa.array(place, pa.int64(), mask=place < 0)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys, pa.int64()).take(at), drawn.take(at)], ["doc_id", "key", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, key long, bands array<long>")
+    return hashed.mapInArrow(run, "doc_id long, key long, bands array<long>")
 
 
 def ngram_bands(samples: np.ndarray) -> np.ndarray:
@@ -155,21 +184,19 @@ def ngram_bands(samples: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
-def _shingle_table(docs: DataFrame, wanted: DataFrame, weights: np.ndarray) -> DataFrame:
+def _shingle_table(hashed: DataFrame, wanted: DataFrame, weights: np.ndarray) -> DataFrame:
     """``doc_id``, ``shingles`` and ``weights`` of the documents in ``wanted`` (and a few others)."""
     flags = sieve(wanted.select(F.xxhash64("doc_id").alias("h")), "h")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = word_hasher()
         for whole in batches:
             some = whole.filter(pa.array(passes(flags, whole.column("h").to_numpy(zero_copy_only=False))))
-            for batch, texts in chunks([some]):
-                words, ends = hasher.hashes(texts)
+            for batch, words, ends in _word_chunks([some]):
                 sets = [weighted_shingles(words[a:b], weights) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
                 shingles = pa.array([(s >> np.uint64(32)).astype("<u4").tobytes() for s, _ in sets], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), shingles, pa.array([w.astype("<f4").tobytes() for _, w in sets], pa.binary())], ["doc_id", "shingles", "weights"])
 
-    return docs.select("doc_id", F.xxhash64("doc_id").alias("h"), "text").mapInArrow(run, "doc_id long, shingles binary, weights binary")
+    return hashed.select("doc_id", F.xxhash64("doc_id").alias("h"), "words").mapInArrow(run, "doc_id long, shingles binary, weights binary")
 
 
 def similarity(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> float:
@@ -331,9 +358,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         rows.write.parquet(f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    weights = word_weights(docs)
-    every = stored(signatures(docs, weights), "signatures")
+    hashed = stored(hashed_words(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")), "words")
+    weights = word_weights(hashed)
+    every = stored(signatures(hashed, weights), "signatures")
     comparable = F.col("key").isNotNull() & F.col("doc_id").isNotNull()
     signed = every.where(comparable)
     keys = stored(signed.groupBy("key").agg(F.min("doc_id").alias("doc_id")), "keys")
@@ -341,9 +368,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     pairs = stored(_first_pairs(texts, f"{out}/centres"), "first_pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    groups = stored(components(gathered(_verified(pairs, stored(_shingle_table(docs, ids, weights), "first_shingles")))), "groups")
+    groups = stored(components(gathered(_verified(pairs, stored(_shingle_table(hashed, ids, weights), "first_shingles")))), "groups")
     parts = stored(_groups_by_bucket(texts, groups, f"{out}/mixed_buckets"), "parts")
-    shingles = stored(_shingle_table(docs, parts.select(F.explode("some").alias("doc_id")), weights), "shingles")
+    shingles = stored(_shingle_table(hashed, parts.select(F.explode("some").alias("doc_id")), weights), "shingles")
 
     # Each turn joins groups; only buckets that hold one of the joined groups are gone through again.
     links, turn = None, 0
@@ -362,7 +389,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         groups = stored(_merged(groups, gathered(links)), "groups_again")
 
     apart = stored(_still_apart(texts, groups), "apart")
-    apart = stored(_shingle_table(docs, apart, weights).join(apart, "doc_id"), "apart_shingles")
+    apart = stored(_shingle_table(hashed, apart, weights).join(apart, "doc_id"), "apart_shingles")
     found = gathered(_verified(stored(_exact_pairs(apart, f"{out}/telling"), "exact_pairs"), apart))
     if not found.isEmpty():
         groups = _merged(groups, found)
