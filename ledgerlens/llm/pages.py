@@ -36,9 +36,10 @@ SURROUNDINGS = (
 #: Names of parts that hold it.
 CONTENT = "article articlebody body-text content entry main post post-body story".split()
 
+# In a tag, a quote opens a quoted value only after an equals sign.  Of the elements that are skipped whole, only a drawing can close itself.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|textarea|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?][^>]*>|[^<]+|<",
+    r"<!--.*?(?:-->|\Z)|<svg\b[^<>]*/>|<(script|style|noscript|template|svg|title|textarea|iframe)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)>|<[!?][^>]*>|</?[a-zA-Z][^<>]*>|[^<]+|<",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -76,7 +77,7 @@ def _tokens(html: str) -> Iterator[tuple[str, str, Around]]:
                 own |= {piece for w in own for piece in w.split("-")}
                 if tag in _NAMED and not (tag == "header" and inside is not None):
                     own.add(tag)
-                names += tuple(sorted(own))
+                names += tuple(sorted(own.difference(names)))
                 parts.append((tag, (names, len(names) if inside is None and tag in ("article", "main") else inside)))
         yield tag, "", around
 

@@ -36,6 +36,20 @@ def test_main_text_after_an_unclosed_head():
     assert whole and pages.main_text(page.replace("</head>", ""), pages.weights_from({})) == whole
 
 
+def test_main_text_beside_odd_tags():
+    weights, body = pages.weights_from({}), prose(1, 60)
+    whole = pages.main_text(PAGE.format(body), weights)
+    for icon in ("<svg/>", '<svg class="i" viewBox="0 0 1 1" />', "<svg><path d='M0'/></svg>"):
+        assert pages.main_text(PAGE.format(body).replace("<article>", f"{icon}<article>"), weights) == whole
+    for tag in ("<p title=it's>", '<p title=5">', "<p title=\"a > b\" id='<i>'>", "<p hidden='' data-x = 'y'>", '<p title="open>'):
+        assert pages.main_text(PAGE.format(body).replace("<p>", tag, 1), weights) == whole
+
+
+def test_main_text_of_deeply_nested_parts():
+    page = '<div class="story part">' * 100_000 + prose(2, 50)
+    assert pages.main_text(page, pages.weights_from({})) == prose(2, 50)
+
+
 def test_strict_personal_data(spark, odd_rows):
     # Invented addresses and numbers for this test.
     texts = {
