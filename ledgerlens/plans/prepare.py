@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import date_to_key, key_to_date
 from ledgerlens.functions.text import blank_to_null, normalized_type, squeeze_spaces, tokens
 from ledgerlens.operators.latest import latest_per_key
+from ledgerlens.operators.lookups import attach_per_key, validity_spans
 from ledgerlens.operators.ranking import number_rows
 from ledgerlens.operators.running import segmented_running_sum
 from ledgerlens.sources.sinks import clustered_write, replace_table
@@ -167,7 +168,6 @@ def call_sentiment(stg: DataFrame) -> DataFrame:
 
 def valid_versions(
     events: DataFrame,
-    event_key: str,
     id_col: str,
     date_col: str,
     dim: DataFrame,
@@ -175,35 +175,24 @@ def valid_versions(
     dim_key: str,
     payload: tuple[str, ...] = (),
 ) -> DataFrame:
-    """For each event row, the dimension version valid on its date.
+    """Each event with the dimension version valid on its date: its key as ``valid_key``, and the payload.
 
     A version is valid when effective_date <= date < expiry_date; among several,
-    the latest effective_date wins, then the higher key.  ``event_key`` must be
-    unique per event.  Returns the events' columns plus ``valid_key`` and the
-    payload of the winning version (NULL when none).  The join is an equi-join
-    on the business ID with the interval as an extra condition; the pick is an
-    aggregation per event key.
+    the latest effective_date wins, then the higher key; NULLs when there is none.
+    Versions are cut into spans that do not overlap, so every event meets one at
+    most and stays where the join puts it.
     """
-    versions = dim.select(
+    spans = validity_spans(dim, dim_id, dim_key, payload).select(
         F.col(dim_id).alias("_vid"),
-        F.col("effective_date").alias("_eff"),
-        F.col("expiry_date").alias("_exp"),
-        F.col(dim_key).alias("_vkey"),
+        "valid_from",
+        "valid_until",
+        F.col(dim_key).alias("valid_key"),
         *[F.col(p).alias(f"_v_{p}") for p in payload],
     )
-    cond = (
-        (F.col(id_col) == F.col("_vid"))
-        & (F.col("_eff") <= F.col(date_col))
-        & (F.col("_exp") > F.col(date_col))
-    )
-    matched = events.join(versions, cond, "left")
-    best = F.max(F.struct("_eff", "_vkey", *[f"_v_{p}" for p in payload])).alias("_best")
-    others = [c for c in events.columns if c != event_key]
-    picked = matched.groupBy(event_key).agg(best, *[F.first(c).alias(c) for c in others])
-    return picked.select(
-        *events.columns,
-        F.col("_best._vkey").alias("valid_key"),
-        *[F.col(f"_best._v_{p}").alias(p) for p in payload],
+    date = F.col(date_col)
+    holds = (F.col(id_col) == F.col("_vid")) & (F.col("valid_from") <= date) & (F.col("valid_until") > date)
+    return events.join(spans, holds, "left").select(
+        *events.columns, "valid_key", *[F.col(f"_v_{p}").alias(p) for p in payload]
     )
 
 
@@ -212,7 +201,7 @@ def scd2_point_in_time(interactions: DataFrame, csr: DataFrame) -> DataFrame:
     calls = interactions.select(
         "csr_interaction_key", F.to_date("call_datetime").alias("call_date"), "csr_key"
     ).join(csr.select("csr_key", "csr_id"), "csr_key", "left")
-    found = valid_versions(calls, "csr_interaction_key", "csr_id", "call_date", csr, "csr_id", "csr_key", ("department",))
+    found = valid_versions(calls, "csr_id", "call_date", csr, "csr_id", "csr_key", ("department",))
     return found.select(
         "csr_interaction_key", "call_date", "csr_id", F.col("valid_key").alias("valid_csr_key"), "department"
     )
@@ -234,9 +223,9 @@ def interaction_fact_build(stg: DataFrame, csr: DataFrame, customers: DataFrame)
         F.lower(F.trim(F.col("call_description"))).alias("call_description"),
         label_for(lexicon_score(F.col("call_transcript"))).alias("sentiment_label"),
     )
-    with_csr = valid_versions(calls, "call_id", "rep_id", "_call_date", csr, "csr_id", "csr_key")
-    known = customers.select(F.col("customer_key").alias("_ck")).distinct()
-    with_customer = with_csr.join(known, F.col("customer_id") == F.col("_ck"), "left")
+    with_csr = valid_versions(calls, "rep_id", "_call_date", csr, "csr_id", "csr_key")
+    known = customers.select(F.col("customer_key").alias("customer_id"), F.col("customer_key").alias("_ck")).distinct()
+    with_customer = attach_per_key(with_csr, known, "customer_id")
     label = F.col("sentiment_label")
     return with_customer.select(
         "call_id",
@@ -308,16 +297,17 @@ def running_balance(txn: DataFrame, accounts: DataFrame, credit_types: tuple[str
 def anomaly_flagging(txn: DataFrame, by: str = "customer_key", z: float = 3.0) -> DataFrame:
     """Flag amounts more than ``z`` sample standard deviations from their group's mean.
 
-    Group statistics come from a partial aggregation, so a group holding a large
-    share of all rows is summarised by every task before the shuffle.  False when
+    Group statistics come from a partial aggregation, and those of the largest groups
+    are broadcast to their rows, so no group's rows gather in one task.  False when
     the amount is NULL or the deviation is NULL or 0.
     """
     rows = txn.select("transaction_key", by, "transaction_amount").dropDuplicates(["transaction_key"])
     amount = F.col("transaction_amount").cast("double")
+    rows = rows.where(F.col(by).isNotNull())
     stats = rows.groupBy(by).agg(
-        F.avg(amount).alias("group_mean"), F.stddev_samp(amount).alias("group_stddev")
+        F.avg(amount).alias("group_mean"), F.stddev_samp(amount).alias("group_stddev"), F.count(F.lit(1)).alias("_rows")
     )
-    flagged = rows.join(stats, by).withColumn(
+    flagged = attach_per_key(rows, stats, by, size="_rows").withColumn(
         "is_anomaly",
         F.coalesce(
             (F.col("group_stddev") > 0) & (F.abs(amount - F.col("group_mean")) > F.lit(z) * F.col("group_stddev")),

@@ -195,30 +195,23 @@ def credit_score_changes(wh: Warehouse) -> DataFrame:
 def declining_credit_scores(wh: Warehouse, as_of: dt.date = AS_OF, min_drop: int = 1) -> DataFrame:
     """Customers whose latest score up to ``as_of`` is at least ``min_drop`` below the one before.
 
-    Both readings come from grouped maxima (the latest, then the latest of the
-    rest), so a customer with very many readings is reduced on every task.
+    Every reading takes along the one before it, found within the customer's months,
+    and the latest reading is a grouped maximum, so a customer with very many
+    readings is spread over tasks.  Repeated rows count once.
     """
     readings = wh.fact_credit_score.where(
         F.col("score_date").isNotNull() & (F.col("score_date") <= F.lit(as_of)) & F.col("credit_score").isNotNull()
     ).select("customer_key", "score_date", "credit_score_key", "credit_score")
-    latest = latest_per_key(readings, ["customer_key"], ["score_date", "credit_score_key"], ["credit_score"]).select(
+    order = ["score_date", "credit_score_key"]
+    with_previous = segmented_previous(readings.distinct(), "customer_key", order, ["credit_score"], _score_month())
+    latest = latest_per_key(with_previous, ["customer_key"], order, ["credit_score", "prev_credit_score"])
+    return latest.select(
         "customer_key",
         F.col("score_date").alias("latest_date"),
-        F.col("credit_score_key").alias("_latest_key"),
         F.col("credit_score").alias("latest_score"),
-    )
-    rest = readings.join(latest.select("customer_key", "_latest_key"), "customer_key").where(
-        F.col("credit_score_key") != F.col("_latest_key")
-    )
-    previous = latest_per_key(rest, ["customer_key"], ["score_date", "credit_score_key"], ["credit_score"]).select(
-        "customer_key", F.col("credit_score").alias("previous_score")
-    )
-    return (
-        latest.join(previous, "customer_key")
-        .withColumn("score_drop", F.col("previous_score") - F.col("latest_score"))
-        .where(F.col("score_drop") >= min_drop)
-        .select("customer_key", "latest_date", "latest_score", "previous_score", "score_drop")
-    )
+        F.col("prev_credit_score").alias("previous_score"),
+        (F.col("prev_credit_score") - F.col("credit_score")).alias("score_drop"),
+    ).where(F.col("score_drop") >= min_drop)
 
 
 def latest_scores(wh: Warehouse, as_of: dt.date = AS_OF) -> DataFrame:

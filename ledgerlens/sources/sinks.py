@@ -29,12 +29,14 @@ def clustered_write(
 ) -> DataFrame:
     """Write ``df`` range-clustered on ``cluster_by`` so range scans skip files.
 
-    Rows are range-partitioned on the clustering columns and sorted within each
-    file, so each file covers a narrow key range and Parquet min/max statistics
-    let later filters skip most files.  Replaces the target and reads it back.
+    Rows are range-partitioned and sorted within each file, so each file covers a
+    narrow key range and Parquet min/max statistics let later filters skip most
+    files.  Rows equal in the clustering columns are split further by ``sort_by``, so
+    that one day with much of the table fills several files.  Replaces the target and
+    reads it back.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(n, *cluster_by).sortWithinPartitions(*cluster_by, *sort_by)
+    laid_out = df.repartitionByRange(n, *cluster_by, *sort_by).sortWithinPartitions(*cluster_by, *sort_by)
     return replace_table(laid_out, path)
 
 
