@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 #: Keys that are joined by broadcast.  Any other key has less than this part (one in so many) of all rows.
 FREQUENT_KEYS = 1000
-#: Groups over which rows with nothing to look up are spread.
-_SPREAD = 4096
 
 
 def attach_per_key(rows: DataFrame, table: DataFrame, key: str, size: str | None = None) -> DataFrame:
@@ -34,9 +32,11 @@ def attach_per_key(rows: DataFrame, table: DataFrame, key: str, size: str | None
         frequent = table.orderBy(F.desc(size), key).limit(FREQUENT_KEYS)
     packed = F.struct(*[F.col(c) for c in names], F.lit(True).alias("_there"))
     near = frequent.select(F.col(key).alias("_near_key"), packed.alias("_near"))
-    far = table.select(F.col(key).alias("_far_key"), F.lit(0).alias("_far_group"), packed.alias("_far"))
+    far = table.select(F.col(key).alias("_far_key"), F.xxhash64(key).alias("_far_group"), packed.alias("_far"))
     done = F.col("_near").isNotNull() | F.col(key).isNull()
-    group = F.when(done, F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(_SPREAD)).cast("int") + 1).otherwise(0)
+    # A second join column: the hash of the key, and of the whole row where nothing is left to look up.  (Spark would
+    # take a constant out of the join's columns, and with it the spreading.)
+    group = F.when(done, F.xxhash64(*[F.col(c) for c in rows.columns])).otherwise(F.xxhash64(key))
     met = rows.join(F.broadcast(near), F.col(key) == F.col("_near_key"), "left").withColumn("_group", group)
     both = met.join(far, (F.col(key) == F.col("_far_key")) & (F.col("_group") == F.col("_far_group")), "left")
     found = F.coalesce(F.col("_near"), F.col("_far"))
