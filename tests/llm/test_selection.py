@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,6 +10,7 @@ from tests.llm.conftest import prose, table
 
 from ledgerlens.llm import decontamination, mixing, near_duplicates, quality
 from ledgerlens.llm.components import components
+from ledgerlens.llm.words import WordCodes
 
 
 def _labels(spark, rows):
@@ -170,6 +172,38 @@ def test_leaks_with_every_sixth_word_changed(spark, odd_rows):
     assert found == {(1000 + first, first) for first in range(6)}
 
 
+def test_edited_leaks_match_a_full_alignment(spark):
+    """Against the alignment of every document with every item, without seeds."""
+    draw, items, rows = random.Random(5), {i: prose(700 + i, 20 + 7 * i) for i in range(8)}, []
+    for i, text in items.items():
+        for every in (3, 4, 6):
+            for first in range(every):
+                rows.append([f"other{k}" if k % every == first else w for k, w in enumerate(text.split())])
+        for _ in range(10):  # words changed, dropped and added at random
+            kept = [f"other{k}" if draw.random() < 0.2 else w for k, w in enumerate(text.split()) if draw.random() > 0.1]
+            rows.append([x for w in kept for x in ([w, "more"] if draw.random() < 0.1 else [w])])
+    docs = [(n, f"{prose(n, 30)} {' '.join(words)} {prose(n + 5000, 30)}", "s") for n, words in enumerate(rows)]
+    codes = WordCodes()
+    coded = lambda text: np.array([codes[w] for w in text.split()])
+    expected = set()
+    for item, text in items.items():
+        scores = decontamination.alignment_scores([coded(text)] * len(docs), [coded(d[1]) for d in docs])
+        expected |= {(docs[n][0], item) for n in np.flatnonzero(scores >= decontamination.CONTAMINATED)}
+    benchmark = spark.createDataFrame([*items.items()], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_contamination(table(spark, docs), benchmark).collect()}
+    assert len(expected) > 150 and found <= expected and len(found) >= 0.98 * len(expected)
+
+
+def test_leaks_without_an_id_or_with_a_shared_one(spark):
+    item = prose(900, 40)
+    rows = [(None, f"{prose(1, 30)} {item}", "s"), (None, prose(2, 60), "s"), (None, None, "s"), (7, item, "s"), (7, prose(3, 60), "s")]
+    benchmark = spark.createDataFrame([(1, item), (None, prose(4, 30))], "item_id long, text string")
+    docs = table(spark, rows)
+    assert {r["doc_id"] for r in decontamination.find_contamination(docs, benchmark).collect()} == {None, 7}
+    kept = decontamination.drop_contaminated(docs, benchmark).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == sorted([(0, ""), (0, prose(2, 60)), (7, prose(3, 60))])
+
+
 def test_leaks_in_empty_tables(spark, odd_docs, no_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.drop_contaminated(odd_docs, none).count() == odd_docs.count()
