@@ -12,6 +12,8 @@ All steps are column expressions, joins and aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ LOOSE = r"(?<![\w+])\(?[0-9][\x20().0-9-]{5,24}[0-9](?!\w)|(?<!\w)[A-Za-z0-9._%+
 #: Distinct seeds that a context needs, rounds of scoring, and the score from which a loose value counts.
 MIN_SEEDS, ROUNDS, ACCEPT = 3, 3, 0.7
 
+#: Numbers that are merged at a time, characters of a piece of text, and a place after all texts.
+_BLOCK, _PAGE, _FAR = 128, 1024, 2**31 - 1
 _SPANS = "array<struct<kind:int,start:int,end:int,value:string>>"
 
 
@@ -47,20 +51,61 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column], start: int) -> Column:
+    """For each of the whole numbers in ``values``, all up to it merged.
+
+    Arrays can't grow in place, so the results are gathered in blocks, each going on
+    from the last one's end: long arrays take little more than linear time.
+    """
+
+    def block(done: Column, i: Column, numbers: Column) -> Column:
+        last = F.slice(F.element_at(done, -1), F.lit(-1), F.lit(1))
+        part = F.slice(numbers, i * _BLOCK + 1, F.lit(_BLOCK))
+        return F.concat(done, F.array(F.aggregate(part, last, lambda upto, x: F.concat(upto, F.array(merge(F.element_at(upto, -1), x))))))
+
+    def whole(numbers: Column) -> Column:
+        places = F.sequence(F.lit(0), F.floor(F.size(numbers) / _BLOCK).cast("int"))
+        blocks = F.aggregate(places, F.array(F.array(F.lit(start).cast("int"))), lambda done, i: block(done, i, numbers))
+        # Every block begins with the end of the one before it; the first holds the start alone.
+        return F.flatten(F.transform(F.slice(blocks, F.lit(2), F.size(places)), lambda part: F.slice(part, F.lit(2), F.lit(_BLOCK))))
+
+    return _once(values, whole)
+
+
 def matches(text: Column, pattern: str, kind: int) -> Column:
     """All leftmost matches as ``kind``, ``start``, ``end`` (code points, end exclusive) and ``value``.
 
     Positions come from the lengths of the matches and of the text between them.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    total = lambda parts, n: F.aggregate(F.slice(parts, F.lit(1), n), F.lit(0), lambda a, x: a + F.length(x))
 
-    def span(value: Column, i: Column) -> Column:
-        start = total(between, i + 1) + total(found, i)
-        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))
+    def spans(found: Column) -> Column:
+        between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+        ends = running(F.zip_with(between, found, lambda gap, value: F.length(gap) + F.length(value)), lambda a, b: a + b, 0)
+        span = lambda value, end: F.struct(F.lit(kind).alias("kind"), (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+        return F.when(F.size(found) > 0, F.zip_with(found, ends, span)).otherwise(F.array().cast(_SPANS))
+
+    return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), spans)
+
+
+def apart(spans: Column, others: Column) -> Column:
+    """The ``spans`` that overlap none of the ``others``, by start."""
+    placed = lambda some, own: F.transform(some, lambda s: F.struct(s["start"].alias("start"), F.lit(own).alias("own"), s.alias("span")))
+
+    def free(both: Column) -> Column:
+        other = lambda value, none: F.transform(both, lambda x: F.when(x["own"] == 0, value(x["span"])).otherwise(F.lit(none)))
+        reached = running(other(lambda s: s["end"], 0), F.greatest, 0)
+        following = F.reverse(running(F.reverse(other(lambda s: s["start"], _FAR)), F.least, _FAR))
+        bounds = F.arrays_zip(both.alias("x"), reached.alias("reached"), following.alias("following"))
+        clear = lambda b: (b["x"]["own"] == 1) & (b["reached"] <= b["x"]["start"]) & (b["following"] >= b["x"]["span"]["end"])
+        return F.transform(F.filter(bounds, clear), lambda b: b["x"]["span"])
 
-    return F.when(F.size(found) > 0, F.transform(found, span)).otherwise(F.array().cast(_SPANS))
+    together = _once(F.array_sort(F.concat(placed(others, 0), placed(spans, 1))), free)
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), together).otherwise(spans)
 
 
 def _strict(text: Column, place: int, kind: str) -> Column:
@@ -73,10 +118,19 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", name(s), s["start"], s["end"])), ",")
 
 
-def _contexts(text: Column, span: Column) -> Column:
-    """The words around a span: the one before it, the two before it, and its neighbours."""
-    before = F.lower(F.substring(text, F.greatest(span["start"] - 59, F.lit(1)), F.least(span["start"], F.lit(60))))
-    after = F.lower(F.substring(text, span["end"] + 1, F.lit(40)))
+def _contexts(pages: Column, span: Column) -> Column:
+    """The words around a span: the one before it, the two before it, and its neighbours.
+
+    ``pages`` is the text in pieces of ``_PAGE`` characters, so that a place far into a long text is near.
+    """
+
+    def part(start: Column, size: Column) -> Column:
+        page = F.floor(start / _PAGE).cast("int")
+        near = F.concat(*(F.coalesce(F.get(pages, page + i), F.lit("")) for i in (0, 1)))
+        return F.lower(F.substring(near, start - page * _PAGE + 1, size))
+
+    begin = F.greatest(span["start"] - 60, F.lit(0))
+    before, after = part(begin, span["start"] - begin), part(span["end"], F.lit(40))
     one, two = F.regexp_extract(before, r"(\S+)\s*$", 1), F.regexp_extract(before, r"(\S+\s+\S+)\s*$", 1)
     following = F.regexp_extract(after, r"^\s*(\S+)", 1)
     return F.array(F.concat(F.lit("1 "), one), F.concat(F.lit("2 "), two), F.concat(F.lit("n "), one, F.lit(" _ "), following))
@@ -117,8 +171,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     strict = [_strict(text, i, kind) for i, kind in enumerate(KINDS)]
     found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select("doc_id", "text", F.concat(*strict).alias("base"), matches(text, LOOSE, -1).alias("loose"))
-    free = F.filter("loose", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])) & ~s["value"].rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
-    around = F.transform(F.concat("base", free), lambda s: F.struct(s.alias("span"), _contexts(text, s).alias("contexts")))
+    dated = F.filter("loose", lambda s: ~s["value"].rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
+    spans = F.concat("base", _once(dated, lambda loose: apart(loose, F.col("base"))))
+    pages = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PAGE}}}"), F.lit(0))
+    near = lambda some: _once(pages, lambda parts: F.transform(some, lambda s: F.struct(s.alias("span"), _contexts(parts, s).alias("contexts"))))
+    around = _once(spans, lambda some: F.when(F.size(some) > 0, near(some)))
     found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "base", around.alias("around")).write.parquet(f"{out}/found")
     stored = spark.read.parquet(f"{out}/found")
     seen = stored.select("row", F.explode("around").alias("x")).select("row", "x.span.*", F.explode("x.contexts").alias("context"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -73,6 +75,35 @@ def test_contexts_reveal_loosely_written_numbers(spark):
     assert found[101]["spans"] == ""
 
 
+def test_personal_data_equals_a_plain_search(spark):
+    """Against Python's own search, match by match, on made-up texts of numbers, signs and addresses."""
+    draw = random.Random(8)
+    parts = ["a.b@c.de", "x@y", "10.0.0.1", "300.1.1.1", "1.2.3.4.5", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-9999", "+12", "é", "漢字", "😀", "\n", "12", ".", "@", "+", "word"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 60))) if i % 2 else " ".join(draw.choices(parts, k=300)) for i in range(300)]
+
+    def luhn(digits):
+        return sum(d if i % 2 == 0 else (2 * d - 9 if d > 4 else 2 * d) for i, d in enumerate(map(int, reversed(digits)))) % 10 == 0
+
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v, d: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v, d: all(int(x) <= 255 for x in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v, d: 16 <= len(d) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v, d: 8 <= len(d) <= 15),
+    }
+    found = {r["doc_id"]: r for r in personal_data.find_personal_data(table(spark, [(i, t, "s") for i, t in enumerate(texts)])).collect()}
+    for i, text in enumerate(texts):
+        spans = [f"{kind}:{m.start()}:{m.end()}" for kind, (pattern, valid) in plain.items() for m in re.finditer(pattern, text) if valid(m[0], re.sub("[^0-9]", "", m[0]))]
+        assert found[i]["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest(), text
+
+
+def test_personal_data_of_one_text_with_very_many_addresses(spark):
+    # Invented addresses and numbers for this test.
+    text = " ".join(f"user{i}@mail.example.com or 555 010 {i:05}" for i in range(20_000))
+    (row,) = personal_data.find_personal_data(table(spark, [(1, text, "s")])).collect()
+    emails = [f"email:{m.start()}:{m.end()}" for m in re.finditer(r"\S+@\S+", text)]
+    assert row["n_email"] == 20_000 and row["base_sha256"] == hashlib.sha256(",".join(emails).encode()).hexdigest()
+
+
 def test_personal_data_of_nothing(no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
