@@ -48,10 +48,10 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return start[by], np.concatenate(stops)[by], np.concatenate(hashes)[by]
 
 
-def passages(texts: DataFrame, key: str, words: int, flags: np.ndarray | None = None) -> DataFrame:
+def passages(texts: DataFrame, key: str, words: int, flags: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
     """``id``, ``digest`` (of the whole text), ``words`` and ``seeds`` (hashes) of overlapping passages.
 
-    With ``flags``, only seeds that may be in that sieve, and passages with such seeds.
+    With ``flags``, sieves of the sought seeds and of their upper halves, only seeds that pass both, and passages with such seeds.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +61,7 @@ def passages(texts: DataFrame, key: str, words: int, flags: np.ndarray | None =
             all_words, ends = hasher.hashes(part)
             at, until, found = seeds(all_words)
             if flags is not None:
-                hits = passes(flags, found)
+                hits = passes(flags[0], found) & passes(flags[1], found >> np.uint64(32))
                 at, until, found = at[hits], until[hits], found[hits]
             rows = []
             for doc in np.unique(np.searchsorted(ends, at, side="right")):
@@ -110,7 +110,8 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, least: float = CON
     numbered(passages(benchmark, "item_id", ITEM_WORDS).distinct(), "item").write.parquet(f"{out}/items")
     items = spark.read.parquet(f"{out}/items")
     sought = items.select("item", F.explode("seeds").alias("seed"))
-    numbered(passages(docs, "doc_id", PASSAGE_WORDS, sieve(sought, "seed")), "passage").write.parquet(f"{out}/passages")
+    flags = sieve(sought, "seed"), sieve(sought.select(F.shiftrightunsigned("seed", 32).alias("half")), "half")
+    numbered(passages(docs, "doc_id", PASSAGE_WORDS, flags), "passage").write.parquet(f"{out}/passages")
     found = spark.read.parquet(f"{out}/passages")
     hits = found.select("passage", F.explode("seeds").alias("seed")).join(sought, "seed")
     hits.select("passage", "item").distinct().write.parquet(f"{out}/candidates")
