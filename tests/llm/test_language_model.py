@@ -90,6 +90,25 @@ def test_seating_follows_its_weights():
         assert drawn.min() >= 1 and drawn.max() <= customers
 
 
+def test_all_of_many_customers_are_drawn():
+    draws, tables = 5_000, np.arange(1, 2001)
+    seeds = np.arange(draws, dtype=np.uint64) << np.uint64(20)
+    for discount, weight in ((0.4, 0.3), (0.6, 30.0), (0.8, 1e5)):
+        shares = np.eye(1, 2000)[0]
+        for n in range(1, 2000):
+            if n in (100, 600):
+                _compare(lm.seat(np.full(draws, n), np.full(draws, weight), discount, seeds), tables, shares)
+            joined = np.maximum(n - discount * tables, 0) * shares
+            shares = joined + weight * np.concatenate([[0], shares[:-1]])
+            shares /= shares.sum()
+        _compare(lm.seat(np.full(draws, 2000), np.full(draws, weight), discount, seeds), tables, shares)
+
+
+def _compare(drawn, tables, shares):
+    found = np.bincount(drawn, minlength=2001)[1:].cumsum() / len(drawn)
+    assert np.abs(found - shares.cumsum()).max() < 0.03
+
+
 def test_nothing_to_learn_from(spark, no_docs, odd_docs, tmp_path):
     assert lm.score_documents(no_docs, F.lit(True), str(tmp_path / "a")).collect() == []
     unseen = lm.score_documents(odd_docs, F.lit(None).cast("boolean"), str(tmp_path / "b")).collect()
