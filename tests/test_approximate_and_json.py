@@ -81,3 +81,23 @@ def test_one_pass_top_k_equals_ranking_over_the_postings_index(spark):
     assert sorted(tuple(r) for r in got.select("hit_rank", "id", "score").collect()) == sorted(
         tuple(r) for r in expected.select("hit_rank", "id", "score").collect()
     )
+
+
+def test_more_postings_make_more_files(spark, tmp_path):
+    from ledgerlens.operators.search import build_index
+    from ledgerlens.plans.search import write_index
+
+    text = F.concat_ws(" ", F.lit("the card the"), *[F.md5((F.col("id") + i).cast("string")) for i in range(20)])
+    docs = spark.range(0, 4000, 1, 8).select("id", text.alias("body"))
+    before = {c: spark.conf.get(c, None) for c in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    try:
+        for setting, value in zip(before, ("2", "256k"), strict=True):
+            spark.conf.set(setting, value)
+        postings = write_index(build_index(docs, ["id"], "body", unique_ids=True), str(tmp_path)).postings
+        assert len(postings.inputFiles()) > 2  # the shuffle has two partitions
+    finally:
+        for setting, value in before.items():
+            spark.conf.unset(setting) if value is None else spark.conf.set(setting, value)
+    found = {(r["term"], r["tf"], r["n"]) for r in postings.where("term in ('the', 'card')").groupBy("term", "tf").agg(F.count("*").alias("n")).collect()}
+    assert found == {("the", 2, 4000), ("card", 1, 4000)}
+    assert postings.count() == 22 * 4000
