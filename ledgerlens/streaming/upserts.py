@@ -56,7 +56,7 @@ def index_calls(rows: DataFrame, out_dir: str, batch: int) -> None:
     The versions come last: until they are written, readers pass over the batch's postings.
     """
     calls = latest_staged_calls(rows)
-    write_batch(build_index(calls, ["call_id"], "call_transcript").postings, f"{out_dir}/postings", batch)
+    write_batch(build_index(calls, ["call_id"], "call_transcript", unique_ids=True).postings, f"{out_dir}/postings", batch)
     write_batch(calls.select("call_id", "load_timestamp"), f"{out_dir}/versions", batch)
 
 
