@@ -101,3 +101,15 @@ def test_more_postings_make_more_files(spark, tmp_path):
     found = {(r["term"], r["tf"], r["n"]) for r in postings.where("term in ('the', 'card')").groupBy("term", "tf").agg(F.count("*").alias("n")).collect()}
     assert found == {("the", 2, 4000), ("card", 1, 4000)}
     assert postings.count() == 22 * 4000
+
+
+def test_scores_of_a_frequent_word_are_shared_among_tasks(spark, monkeypatch):
+    from ledgerlens.operators import search
+
+    docs = spark.range(0, 500, 1, 4).select("id", F.when(F.col("id") % 5 == 0, "card fee").otherwise("card").alias("body"))
+    index = search.build_index(docs, ["id"], "body", unique_ids=True)
+    together = search.bm25_scores(index, "card fee")
+    monkeypatch.setattr(search, "HITS_PER_TASK", 100)
+    shared = search.bm25_scores(index, "card fee")
+    assert shared.rdd.getNumPartitions() == 7  # 600 postings
+    assert sorted(shared.collect()) == sorted(together.collect()) and shared.count() == 500
