@@ -59,11 +59,13 @@ def latest_staged_calls(stg: DataFrame) -> DataFrame:
     """One row per call_id: the copy with the latest load_timestamp.
 
     Copies equal in call_id and load_timestamp are identical, so which one wins a
-    tie does not matter.  Runs as a partial aggregation, so re-staged calls are
-    reduced before the shuffle.
+    tie does not matter.  Copies are compared by sorting, transcripts included, so the
+    rows are dealt into parts of limited size first: a large file would otherwise be
+    sorted by one task.  Each part keeps one copy of a call, however often it was staged.
     """
     payload = [c for c in STAGED_CALL_COLUMNS if c not in ("call_id", "load_timestamp")]
-    return latest_per_key(stg, ["call_id"], ["load_timestamp"], payload).select(*STAGED_CALL_COLUMNS)
+    dealt = stg.hint("rebalance", "call_id", "load_timestamp")
+    return latest_per_key(dealt, ["call_id"], ["load_timestamp"], payload).select(*STAGED_CALL_COLUMNS)
 
 
 # --- ingest -------------------------------------------------------------------------------

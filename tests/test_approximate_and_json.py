@@ -113,3 +113,15 @@ def test_scores_of_a_frequent_word_are_shared_among_tasks(spark, monkeypatch):
     shared = search.bm25_scores(index, "card fee")
     assert shared.rdd.getNumPartitions() == 7  # 600 postings
     assert sorted(shared.collect()) == sorted(together.collect()) and shared.count() == 500
+
+
+def test_calls_are_dealt_before_their_copies_are_compared(spark):
+    from ledgerlens.plans.prepare import latest_staged_calls
+    from tests.small_warehouse import T0, build
+
+    # Invented calls for this test.
+    calls = [{"call_id": i, "load_timestamp": T0.replace(day=d), "call_transcript": t} for i, d, t in (("a", 1, "old"), ("a", 2, "new"), ("a", 2, "new"), ("b", 1, None), (None, 1, "x"))]
+    latest = latest_staged_calls(build(spark, stg_call_center_log=calls).stg_call_center_log)
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("Sort ")  # no file is sorted whole by the task that reads it
+    assert {(r.call_id, r.call_transcript) for r in latest.collect()} == {("a", "new"), ("b", None), (None, "x")}
