@@ -125,3 +125,18 @@ def test_calls_are_dealt_before_their_copies_are_compared(spark):
     plan = latest._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Exchange") > plan.rindex("Sort ")  # no file is sorted whole by the task that reads it
     assert {(r.call_id, r.call_transcript) for r in latest.collect()} == {("a", "new"), ("b", None), (None, "x")}
+
+
+def test_a_document_index_moves_its_postings_once(spark, tmp_path):
+    from ledgerlens.plans import search
+
+    # Made-up documents; two share an id, and one text is there twice.
+    rows = [(1, "fee card", "en", "s"), (1, "fee loan", "en", "s"), (2, "fee card", "en", "s"), (3, "loan", "de", "t"), (4, " - ", "de", "t")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs.write.parquet(str(tmp_path / "documents"))
+    docs = spark.read.parquet(str(tmp_path / "documents"))
+    plan = search.document_index(docs).postings._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1  # repeated chunks are merged; writing deals the postings by term
+    index = search.kept_document_index(docs, str(tmp_path / "index"))
+    assert sorted((r.doc_id, r.term, r.tf) for r in index.postings.collect()) == [(1, "card", 1), (1, "fee", 2), (1, "loan", 1), (3, "loan", 1)]
+    assert sorted((r.doc_id, r.doc_length, r.lang) for r in index.documents.collect()) == [(1, 2, "en"), (1, 2, "en"), (3, 1, "de")]
