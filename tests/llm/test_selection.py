@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tests.llm.conftest import prose, table
 
 from ledgerlens.llm import decontamination, mixing, near_duplicates, quality
@@ -139,6 +140,13 @@ def test_near_duplicates_close_to_one_member_of_a_large_group(spark):
     assert found == _all_pairs_classes(texts)
 
 
+def test_near_duplicates_hold_few_documents_at_a_time():
+    rows = pa.RecordBatch.from_pydict({"doc_id": list(range(1200))})
+    parts = list(near_duplicates._few_docs([rows, rows.slice(0, 0), rows.slice(0, 3)]))
+    assert [part.num_rows for part in parts] == [500, 500, 200, 3]
+    assert [i for part in parts[:3] for i in part.column("doc_id").to_pylist()] == list(range(1200))
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert near_duplicates.near_duplicate_classes(odd_docs).count() == odd_docs.count()
     assert near_duplicates.drop_near_duplicates(odd_docs).count() == odd_docs.count() - 2
