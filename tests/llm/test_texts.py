@@ -190,3 +190,22 @@ def test_top_k_matches_all_scores(spark):
         expected += [(q, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
     assert sorted(map(tuple, found)) == expected
     assert topk.search_embeddings(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_encoder_learns_words_apart_from_the_marks_after_them(monkeypatch):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    from tokenizers import Tokenizer
+
+    path, learned = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), []
+    encoder, plain = token_store.TextEncoder(path, 2), Tokenizer.from_file(path)
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda pieces: (learned.extend(pieces), learn(pieces)))
+    encoder.encode(["a word, a word. a word; a word: a word!"])
+    assert sorted(learned) == sorted(["a", " a", " word", *",.;:!"])
+    # Texts made up of what tokenizers treat in ways of their own.
+    draw, parts = random.Random(1), [" ", "  ", "\n", "\t", "\0", "'s", "'", "a", "Bc", "é", "\u3000", ".", ", ", "3", "the", " of", "日", "<s>", "</s>"]
+    for _ in range(100):
+        texts = ["".join(draw.choices(parts, k=draw.randint(0, 9))) for _ in range(30)]
+        ids, ends = encoder.encode(texts)
+        assert [x.tolist() for x in np.split(ids, ends[:-1])] == [[*plain.encode(t, add_special_tokens=False).ids, 2] for t in texts]
