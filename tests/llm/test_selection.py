@@ -147,6 +147,22 @@ def test_near_duplicates_hold_few_documents_at_a_time():
     assert [i for part in parts[:3] for i in part.column("doc_id").to_pylist()] == list(range(1200))
 
 
+def test_near_duplicates_read_short_batches(spark, monkeypatch):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, seen, first = spark.conf.get(name), [], near_duplicates.word_weights
+    monkeypatch.setattr(near_duplicates, "word_weights", lambda hashed: (seen.append(hashed.mapInArrow(_batch_sizes, "n long").agg({"n": "max"}).first()[0]), first(hashed))[1])
+    near_duplicates.near_duplicate_classes(table(spark, [(i, f"text {i}", "s") for i in range(20_000)]).coalesce(1))
+    assert seen == [near_duplicates.BATCH_ROWS]
+    assert spark.conf.get(name) == before
+
+
+def _batch_sizes(batches):
+    import pyarrow as pa
+
+    for batch in batches:
+        yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert near_duplicates.near_duplicate_classes(odd_docs).count() == odd_docs.count()
     assert near_duplicates.drop_near_duplicates(odd_docs).count() == odd_docs.count() - 2
