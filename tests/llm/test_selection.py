@@ -11,7 +11,7 @@ from tests.llm.conftest import prose, table
 
 from ledgerlens.llm import decontamination, mixing, near_duplicates, quality
 from ledgerlens.llm.components import components
-from ledgerlens.llm.words import WordCodes
+from ledgerlens.llm.words import WordCodes, WordHasher
 
 
 def _labels(spark, rows):
@@ -163,6 +163,14 @@ def _batch_sizes(batches):
         yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
 
 
+def test_word_hashes_are_forgotten_in_time():
+    hasher, texts = WordHasher(), [" ".join(f"w{i}" for i in range(k, k + 50_000)) for k in range(0, 400_000, 50_000)]
+    found = [hasher.hashes([t])[0] for t in texts]
+    assert len(hasher._codes) <= 200_000
+    assert len(np.unique(np.concatenate(found))) == 400_000
+    assert (hasher.hashes([texts[0]])[0] == found[0]).all()
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert near_duplicates.near_duplicate_classes(odd_docs).count() == odd_docs.count()
     assert near_duplicates.drop_near_duplicates(odd_docs).count() == odd_docs.count() - 2
