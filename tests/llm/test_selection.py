@@ -171,6 +171,15 @@ def test_word_hashes_are_forgotten_in_time():
     assert (hasher.hashes([texts[0]])[0] == found[0]).all()
 
 
+def test_near_duplicates_join_texts_and_groups_once(spark, monkeypatch):
+    seen, first = [], near_duplicates._regrouped
+    monkeypatch.setattr(near_duplicates, "_regrouped", lambda rows, joined: (seen.append("bands" in rows.columns), first(rows, joined))[1])
+    texts = {i: prose(i // 2, 100) + f" end{i}" for i in range(40)}
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(table(spark, [(i, t, "s") for i, t in texts.items()])).collect()}
+    assert found == {i: i // 2 * 2 for i in texts}
+    assert seen.count(True) == 1
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert near_duplicates.near_duplicate_classes(odd_docs).count() == odd_docs.count()
     assert near_duplicates.drop_near_duplicates(odd_docs).count() == odd_docs.count() - 2
