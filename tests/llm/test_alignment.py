@@ -80,6 +80,17 @@ def test_documents_match_whole_texts(spark, paths, odd_rows):
     assert alignment.score_links(stored.limit(0), pairs).count() == 0
 
 
+def test_few_pieces_are_remembered_within_a_block(paths, monkeypatch):
+    monkeypatch.setattr(alignment, "TABLE_PIECES", 100)
+    aligner, texts = alignment.Aligner(*paths), [prose(i, 60) for i in range(20)]
+    found = [(*aligner.align([text]), len(aligner._codes)) for text in texts]
+    names = aligner.pair_names()
+    for (counts, groups, links, _, remembered), want in zip(found, plainly(texts, paths), strict=True):
+        assert (*counts[0, :3], groups[0]) == (*want[:3], want[4])
+        assert sorted((x >> 32, x & 0xFFFFFFFF) for x in names[links].tolist()) == sorted(want[3])
+        assert remembered <= 100 + 60
+
+
 def test_bitmaps_keep_their_documents():
     draw = np.random.default_rng(1)
     sets = [np.sort(draw.choice(alignment.BLOCK_DOCS, n, replace=False)) for n in (1, 0, 255, 256, 257, alignment.BLOCK_DOCS, 3)]
