@@ -209,3 +209,12 @@ def test_encoder_learns_words_apart_from_the_marks_after_them(monkeypatch):
         texts = ["".join(draw.choices(parts, k=draw.randint(0, 9))) for _ in range(30)]
         ids, ends = encoder.encode(texts)
         assert [x.tolist() for x in np.split(ids, ends[:-1])] == [[*plain.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+
+
+def test_encoder_forgets_words_after_some_hundred_thousand():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    encoder = token_store.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2)
+    encoder.encode([" ".join(map(str, range(450_000)))])
+    ids, ends = encoder.encode(["a word"])
+    assert len(encoder._pieces) < 10 and ids[-1] == 2 and ends.tolist() == [len(ids)]
