@@ -171,6 +171,23 @@ def test_word_hashes_are_forgotten_in_time():
     assert (hasher.hashes([texts[0]])[0] == found[0]).all()
 
 
+def test_near_duplicates_shuffle_shingles_once_for_both_documents_of_a_pair(spark, capsys):
+    pairs = spark.createDataFrame([(1, 2, 1, 2)], "a long, b long, a_group long, b_group long")
+    shingles = spark.createDataFrame([(i, b"abcd", b"\0\0\x80?") for i in (1, 2, 3)], "doc_id long, shingles binary, weights binary")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = near_duplicates._verified(pairs, shingles)
+        found.explain()
+        assert "ReusedExchange" in capsys.readouterr().out
+        assert list(map(tuple, found.collect())) == [(1, 2)]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_near_duplicates_join_texts_and_groups_once(spark, monkeypatch):
     seen, first = [], near_duplicates._regrouped
     monkeypatch.setattr(near_duplicates, "_regrouped", lambda rows, joined: (seen.append("bands" in rows.columns), first(rows, joined))[1])
